@@ -64,7 +64,8 @@ def iso_timestamp(text: Column | str) -> Column:
 
 def utc_iso_text(ts: Column | str) -> Column:
     """A timestamp rendered as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC."""
-    wall = F.convert_timezone(F.lit("UTC"), _col(ts))
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                              _col(ts).cast("timestamp_ntz"))
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
