@@ -9,12 +9,18 @@ from pitchcast import catalog
 from pitchcast.functions.coercion import float_matches, int_matches, iso_timestamp
 from pitchcast.operators import decode
 from pitchcast.operators.sequences import previous_row, running_max_before
+from pitchcast.plans import sql_fragments as sq
 from pitchcast.session import run_dir
 
 HEADER_PLAYER = "Giocatore"
 LATE_AFTER_MS = 30 * 60 * 1000
 
 
+def whole_millis_between(start: str, end: str):
+    """``end - start`` in whole milliseconds, rounded down."""
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1000)).cast("long")
+
+
 def team_records(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.load(spark, folder, catalog.TEAM_MESSAGES)
 
@@ -157,7 +163,7 @@ def message_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
         ingest = iso_timestamp(decode.fields(decode.TEAM_SCHEMA)["@timestamp"])
         return records.select("topic", "timestamp", ingest.alias("ingest_ts"))
     both = lagged(team_records(spark, folder)).unionByName(lagged(player_records(spark, folder)))
-    lag = F.unix_millis("timestamp") - F.unix_millis("ingest_ts")
+    lag = whole_millis_between("ingest_ts", "timestamp")
     return (both.where(F.col("ingest_ts").isNotNull())
             .select("topic", F.date_trunc("hour", "timestamp").alias("hour"), lag.alias("lag_ms"))
             .groupBy("topic", "hour")
@@ -170,7 +176,7 @@ def late_player_messages(spark: SparkSession, folder: str) -> DataFrame:
     in their partition (in offset order)."""
     players = decode_player_messages(spark, folder).where(F.col("player_ts").isNotNull())
     seen = running_max_before(players, ["partition"], "offset", "player_ts")
-    lateness = F.unix_millis("seen_max") - F.unix_millis("player_ts")
+    lateness = whole_millis_between("player_ts", "seen_max")
     late = F.col("player_ts") < F.col("seen_max") - F.expr("INTERVAL 30 MINUTES")
     return (seen.where(F.col("seen_max").isNotNull() & late)
             .select("partition", "offset", "team", "player", "player_ts", "seen_max",
@@ -276,3 +282,162 @@ def distinct_players_per_team_approx(spark: SparkSession, folder: str,
     pairs = players.groupBy("team", "player").agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("team").agg(F.count(F.lit(1)).alias("players_estimate"),
                                      F.sum("_n").cast("long").alias("records"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+DECODE_TEAM_MESSAGES_SQL = f"""WITH {sq.DECODED_TEAMS}
+SELECT "offset", "partition", team, played, team_ts FROM decoded_teams"""
+
+DECODE_PLAYER_MESSAGES_SQL = f"""WITH {sq.DECODED_PLAYERS}
+SELECT "offset", "partition", player, role, team, goals, assists, xg, xag, player_ts
+FROM decoded_players"""
+
+
+def _audit_rows(table: str, name: str, kind: str) -> str:
+    text = sq.field(name)
+    pattern = sq.INT_RE if kind == "int" else sq.FLOAT_RE
+    cast = "INTEGER" if kind == "int" else "DOUBLE"
+    return f"""
+  SELECT topic, '{name}' AS field,
+         CASE WHEN {text} IS NULL THEN 'missing'
+              WHEN NOT regexp_full_match({text}, '{pattern}') THEN 'bad_text'
+              WHEN TRY_CAST({text} AS {cast}) IS NULL THEN 'overflow'
+              ELSE 'clean' END AS outcome
+  FROM (SELECT topic, {sq.json_object()} AS j FROM {table})"""
+
+
+COERCION_AUDIT_SQL = f"""WITH outcomes AS (
+{_audit_rows('team_messages', 'PG', 'int')}
+  UNION ALL {_audit_rows('player_messages', 'Reti', 'int')}
+  UNION ALL {_audit_rows('player_messages', 'Assist', 'int')}
+  UNION ALL {_audit_rows('player_messages', 'xG', 'float')}
+  UNION ALL {_audit_rows('player_messages', 'xAG', 'float')}
+)
+SELECT topic, field, count(*) AS records,
+       count(*) FILTER (WHERE outcome = 'clean') AS clean,
+       count(*) FILTER (WHERE outcome = 'bad_text') AS bad_text,
+       count(*) FILTER (WHERE outcome = 'missing') AS missing,
+       count(*) FILTER (WHERE outcome = 'overflow') AS overflow
+FROM outcomes GROUP BY topic, field"""
+
+
+def _quarantine_rows(table: str, player: bool) -> str:
+    tags = "coalesce(list_contains(json_extract_string(j, '$.tags[*]'), '_jsonparsefailure'), false)"
+    extra = ""
+    if player:
+        extra = (f"""WHEN {sq.field('Giocatore')} = 'Giocatore' THEN 'header_row'
+              WHEN {sq.field('Giocatore')} IS NULL THEN 'no_player'""")
+    return f"""
+  SELECT topic, "partition", "offset",
+         CASE WHEN j IS NULL THEN 'not_json'
+              WHEN {tags} THEN 'parse_failure'
+              WHEN {sq.field('Squadra')} IS NULL THEN 'no_team'
+              WHEN {sq.iso_ts(sq.field('@timestamp'))} IS NULL THEN 'no_time'
+              {extra}
+         END AS reason
+  FROM (SELECT topic, "partition", "offset", {sq.json_object()} AS j FROM {table})"""
+
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""SELECT * FROM (
+{_quarantine_rows('team_messages', False)}
+  UNION ALL {_quarantine_rows('player_messages', True)}
+) WHERE reason IS NOT NULL"""
+
+REPLAYED_MESSAGES_SQL = f"""SELECT topic, decode(value) AS value, count(*) AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       {sq.utc('min(timestamp)')} AS first_seen, {sq.utc('max(timestamp)')} AS last_seen
+FROM (SELECT topic, value, "offset", timestamp FROM team_messages
+      UNION ALL SELECT topic, value, "offset", timestamp FROM player_messages)
+GROUP BY topic, value HAVING count(*) > 1"""
+
+TEAM_LATEST_PLAYED_SQL = f"""WITH {sq.TEAM_LATEST}
+SELECT team, latest_ts, played, snapshots FROM team_latest"""
+
+PLAYER_LATEST_STATS_SQL = f"""WITH {sq.PLAYER_LATEST}
+SELECT * FROM player_latest"""
+
+
+def _lag_rows(table: str) -> str:
+    return f"""SELECT topic, {sq.utc('timestamp')} AS broker_ts,
+         {sq.iso_ts(sq.field('@timestamp'))} AS ingest_ts
+  FROM (SELECT topic, timestamp, {sq.json_object()} AS j FROM {table})"""
+
+
+MESSAGE_LAG_BY_HOUR_SQL = f"""WITH lagged AS (
+  SELECT topic, date_trunc('hour', broker_ts) AS hour,
+         CAST(floor((epoch_us(broker_ts) - epoch_us(ingest_ts)) / 1000) AS BIGINT) AS lag_ms
+  FROM ({_lag_rows('team_messages')} UNION ALL {_lag_rows('player_messages')})
+  WHERE ingest_ts IS NOT NULL
+)
+SELECT topic, hour, count(*) AS records, max(lag_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE lag_ms > 1800000) AS late_records
+FROM lagged GROUP BY topic, hour"""
+
+LATE_PLAYER_MESSAGES_SQL = f"""WITH {sq.DECODED_PLAYERS},
+seen AS (
+  SELECT *, max(player_ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM decoded_players WHERE player_ts IS NOT NULL
+)
+SELECT "partition", "offset", team, player, player_ts, seen_max,
+       CAST(floor((epoch_us(seen_max) - epoch_us(player_ts)) / 1000) AS BIGINT) AS lateness_ms
+FROM seen WHERE seen_max IS NOT NULL AND player_ts < seen_max - INTERVAL 30 MINUTE"""
+
+XG_OVERPERFORMANCE_SQL = f"""WITH {sq.PLAYER_LATEST},
+scored AS (
+  SELECT team, player, goals, xg, goals - xg AS excess,
+         row_number() OVER (ORDER BY goals - xg DESC NULLS LAST, team ASC, player ASC) AS r
+  FROM player_latest
+)
+SELECT CAST(r AS INTEGER) AS rank, team, player, goals, xg, excess FROM scored WHERE r <= 20"""
+
+TEAM_ATTACK_TOTALS_SQL = f"""WITH {sq.PLAYER_LATEST}, {sq.DECODED_TEAMS}, {sq.TEAM_LATEST_BODY}
+SELECT p.team, count(*) AS players, CAST(sum(p.goals) AS BIGINT) AS goals,
+       CAST(sum(p.assists) AS BIGINT) AS assists, sum(p.xg) AS xg, sum(p.xag) AS xag,
+       any_value(t.played) AS played
+FROM player_latest p LEFT JOIN team_latest t ON p.team = t.team
+GROUP BY p.team"""
+
+PLAYED_REGRESSIONS_SQL = f"""WITH {sq.DECODED_TEAMS},
+ordered AS (
+  SELECT *, lag(played) OVER w AS prev_played, lag(team_ts) OVER w AS prev_ts
+  FROM decoded_teams
+  WHERE team IS NOT NULL AND team_ts IS NOT NULL AND played IS NOT NULL
+  WINDOW w AS (PARTITION BY team ORDER BY team_ts, "partition", "offset")
+)
+SELECT "partition", "offset", team, team_ts, played, prev_ts, prev_played
+FROM ordered WHERE played < prev_played"""
+
+PLAYER_STAT_REGRESSIONS_SQL = f"""WITH {sq.DECODED_PLAYERS},
+ordered AS (
+  SELECT *, lag(goals) OVER w AS prev_goals, lag(assists) OVER w AS prev_assists
+  FROM decoded_players
+  WHERE player IS NOT NULL AND team IS NOT NULL AND player_ts IS NOT NULL
+    AND player <> 'Giocatore'
+  WINDOW w AS (PARTITION BY team, player ORDER BY player_ts, "partition", "offset")
+)
+SELECT "partition", "offset", team, player, player_ts, goals, prev_goals, assists, prev_assists
+FROM ordered WHERE goals < prev_goals OR assists < prev_assists"""
+
+
+def variants_sql(names: str, name: str, count_alias: str) -> str:
+    return f"""SELECT lower(regexp_replace({name}, '^\\s+|\\s+$', '', 'g')) AS norm,
+       list_sort(list(DISTINCT {name})) AS spellings, count(*) AS {count_alias}
+FROM {names} WHERE {name} IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT {name}) >= 2"""
+
+
+TEAM_NAME_VARIANTS_SQL = f"""WITH {sq.DECODED_TEAMS}, {sq.DECODED_PLAYERS},
+names AS (SELECT team FROM decoded_teams UNION ALL SELECT team FROM decoded_players)
+{variants_sql('names', 'team', 'records')}"""
+
+CROSS_CLUB_PLAYERS_SQL = f"""WITH {sq.DECODED_PLAYERS}
+SELECT player, list_sort(list(DISTINCT team)) AS teams, count(*) AS records
+FROM decoded_players
+WHERE player IS NOT NULL AND team IS NOT NULL AND player <> 'Giocatore'
+GROUP BY player HAVING count(DISTINCT team) >= 2"""
+
+DISTINCT_PLAYERS_PER_TEAM_SQL = f"""WITH {sq.DECODED_PLAYERS}
+SELECT team, count(DISTINCT player) AS players_estimate, count(*) AS records
+FROM decoded_players WHERE team IS NOT NULL AND player IS NOT NULL GROUP BY team"""

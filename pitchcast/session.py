@@ -37,20 +37,27 @@ def build_session(master: str | None = None, app_name: str = "pitchcast",
     return builder.getOrCreate()
 
 
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write their tables, models and checkpoints to.
 
-    Jobs write their tables, models, stream checkpoints and lineage cuts below
-    it. It must be set by whoever launches the session; a machine-local
-    temporary folder would not survive the loss of an executor.
+    It is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder). When neither is set, a sub-folder of the session's
+    table warehouse is used, which a cluster keeps on shared storage; a
+    machine-local temporary folder would not survive the loss of an executor.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: give the session a shared folder for "
-            "job outputs, models and stream checkpoints")
+        warehouse = spark.conf.get(WAREHOUSE_CONF, None)
+        if not warehouse:
+            raise RuntimeError(
+                f"neither {CHECKPOINT_CONF} nor {WAREHOUSE_CONF} is set: give the "
+                "session a shared folder for job outputs, models and checkpoints")
+        path = warehouse.rstrip("/") + "/_pitchcast_work"
     return path.rstrip("/")
 
 
