@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchcast.operators import decode
 from pitchcast.operators.features import FEATURE_COLUMNS, join_features, to_dump_format
 from pitchcast.operators.interval_join import interval_join
+from pitchcast.plans import sql_fragments as sq
 from pitchcast.plans.messages import player_records, team_records
 from pitchcast.session import run_dir
 from pitchcast.sources.files import ndjson_sink
@@ -114,3 +115,63 @@ def multi_match_player_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["FEATURE_COLUMNS", "team_player_features", "team_player_features_dedup",
            "unmatched_player_messages", "join_loss_by_team", "multi_match_player_rows"]
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+TEAM_PLAYER_FEATURES_SQL = f"""WITH {sq.FEATURES}
+SELECT {sq.FEATURE_COLUMNS} FROM features"""
+
+TEAM_PLAYER_FEATURES_DEDUP_SQL = f"""WITH
+first_teams AS (
+  SELECT * FROM team_messages
+  QUALIFY row_number() OVER (PARTITION BY topic, value ORDER BY "partition", "offset") = 1
+),
+first_players AS (
+  SELECT * FROM player_messages
+  QUALIFY row_number() OVER (PARTITION BY topic, value ORDER BY "partition", "offset") = 1
+),
+{sq.decoded_teams('first_teams')}, {sq.decoded_players('first_players')},
+features AS ({sq.features_from('decoded_teams', 'decoded_players')})
+SELECT {sq.FEATURE_COLUMNS} FROM features"""
+
+_PAIRS = f"""{sq.FEATURES},
+pairs AS (
+  SELECT player_partition, player_offset, count(*) AS pairs,
+         min(team_offset) AS first_team_offset, max(team_offset) AS last_team_offset
+  FROM features GROUP BY player_partition, player_offset
+)"""
+
+UNMATCHED_PLAYER_MESSAGES_SQL = f"""WITH {_PAIRS},
+lost AS (
+  SELECT p.* FROM decoded_players p
+  WHERE NOT EXISTS (SELECT 1 FROM pairs m
+                    WHERE m.player_partition = p."partition" AND m.player_offset = p."offset")
+)
+SELECT l."partition", l."offset", l.team, l.player, l.player_ts,
+       CASE WHEN l.team IS NULL THEN 'null_team'
+            WHEN l.player_ts IS NULL THEN 'null_time'
+            WHEN NOT EXISTS (SELECT 1 FROM decoded_teams t
+                             WHERE t.team = l.team AND t.team_ts IS NOT NULL) THEN 'unknown_team'
+            WHEN EXISTS (SELECT 1 FROM decoded_teams t
+                         WHERE t.team = l.team AND t.team_ts > l.player_ts
+                           AND t.team_ts <= l.player_ts + INTERVAL 10 SECOND) THEN 'before_team'
+            ELSE 'after_window' END AS reason
+FROM lost l"""
+
+JOIN_LOSS_BY_TEAM_SQL = f"""WITH {_PAIRS},
+per_record AS (
+  SELECT p.team, coalesce(m.pairs, 0) AS pairs FROM decoded_players p
+  LEFT JOIN pairs m ON m.player_partition = p."partition" AND m.player_offset = p."offset"
+  WHERE p.team IS NOT NULL
+)
+SELECT team, count(*) AS player_records, count(*) FILTER (WHERE pairs > 0) AS matched,
+       count(*) FILTER (WHERE pairs = 0) AS unmatched, CAST(sum(pairs) AS BIGINT) AS joined_rows
+FROM per_record GROUP BY team"""
+
+MULTI_MATCH_PLAYER_ROWS_SQL = f"""WITH {_PAIRS}
+SELECT p."partition", p."offset", p.team, p.player, m.pairs AS matches,
+       m.first_team_offset, m.last_team_offset
+FROM decoded_players p JOIN pairs m
+  ON m.player_partition = p."partition" AND m.player_offset = p."offset"
+WHERE m.pairs >= 2"""

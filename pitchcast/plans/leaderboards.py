@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pitchcast import catalog
 from pitchcast.operators.leaderboard import leaderboard, top_per_group
 from pitchcast.operators.medians import exact_medians
-from pitchcast.plans.messages import name_variants
+from pitchcast.plans import sql_fragments as sq
+from pitchcast.plans.messages import name_variants, variants_sql
 from pitchcast.session import run_dir
 
 DOC_FIELDS = ["Giocatore", "Ruolo", "Squadra", "Reti", "xG", "prediction_gol", "Assist",
@@ -98,3 +99,48 @@ def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Player names in the index that differ only by case or outer white space."""
     return name_variants(documents(spark, folder).select("Giocatore"), "Giocatore",
                          "documents")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+GOAL_LEADERBOARD_SQL = "WITH " + sq.leaderboard("prediction_docs", "Giocatore",
+                                                "prediction_gol", "Reti")
+ASSIST_LEADERBOARD_SQL = "WITH " + sq.leaderboard("prediction_docs", "Giocatore",
+                                                  "prediction_assist", "Assist")
+ASSIST_LEADERBOARD_BY_ACTUAL_SQL = "WITH " + sq.leaderboard(
+    "prediction_docs", "Giocatore", "prediction_assist", "Assist",
+    order="median_actual DESC NULLS LAST, median_predicted DESC NULLS LAST, player ASC")
+
+PLAYER_MEDIAN_PREDICTIONS_SQL = f"""SELECT Giocatore AS player,
+       count(prediction_gol) AS goal_docs,
+       {sq.median('prediction_gol')} AS median_predicted_goals,
+       {sq.median('Reti')} AS median_goals,
+       count(prediction_assist) AS assist_docs,
+       {sq.median('prediction_assist')} AS median_predicted_assists,
+       {sq.median('Assist')} AS median_assists
+FROM prediction_docs WHERE Giocatore IS NOT NULL GROUP BY Giocatore"""
+
+LEADERBOARD_BY_TEAM_SQL = f"""WITH groups AS (
+  SELECT Squadra AS team, Giocatore AS player, {sq.median('prediction_gol')} AS median_predicted,
+         {sq.median('Reti')} AS median_actual
+  FROM prediction_docs WHERE prediction_gol IS NOT NULL AND Giocatore IS NOT NULL
+  GROUP BY Squadra, Giocatore
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team
+                               ORDER BY median_predicted DESC NULLS LAST, player ASC) AS r
+  FROM groups
+)
+SELECT team, CAST(r AS INTEGER) AS rank, player, median_predicted, median_actual
+FROM ranked WHERE r <= 3"""
+
+_FIELDS = ", ".join(DOC_FIELDS)
+
+DEDUP_PREDICTION_DOCS_SQL = f"""SELECT min(doc_id) AS doc_id, {_FIELDS}, count(*) AS copies
+FROM prediction_docs GROUP BY {_FIELDS}"""
+
+GOAL_LEADERBOARD_DEDUPLICATED_SQL = (
+    f"WITH deduplicated AS (SELECT DISTINCT {_FIELDS} FROM prediction_docs), "
+    + sq.leaderboard("deduplicated", "Giocatore", "prediction_gol", "Reti"))
+
+PLAYER_NAME_VARIANTS_SQL = variants_sql("prediction_docs", "Giocatore", "documents")

@@ -182,10 +182,10 @@ def ols(rows: str, x1: str, x2: str, y: str) -> str:
     """Closed-form least squares with intercept from population covariances."""
     return f"""
   SELECT
-    (cov_pop({x1},{y}) * var_pop({x2}) - cov_pop({x2},{y}) * cov_pop({x1},{x2}))
-      / (var_pop({x1}) * var_pop({x2}) - cov_pop({x1},{x2}) * cov_pop({x1},{x2})) AS w1,
-    (cov_pop({x2},{y}) * var_pop({x1}) - cov_pop({x1},{y}) * cov_pop({x1},{x2}))
-      / (var_pop({x1}) * var_pop({x2}) - cov_pop({x1},{x2}) * cov_pop({x1},{x2})) AS w2,
+    (covar_pop({x1},{y}) * var_pop({x2}) - covar_pop({x2},{y}) * covar_pop({x1},{x2}))
+      / (var_pop({x1}) * var_pop({x2}) - covar_pop({x1},{x2}) * covar_pop({x1},{x2})) AS w1,
+    (covar_pop({x2},{y}) * var_pop({x1}) - covar_pop({x1},{y}) * covar_pop({x1},{x2}))
+      / (var_pop({x1}) * var_pop({x2}) - covar_pop({x1},{x2}) * covar_pop({x1},{x2})) AS w2,
     avg({y}) AS my, avg({x1}) AS m1, avg({x2}) AS m2, count(*) AS n
   FROM {rows}"""
 

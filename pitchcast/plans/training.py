@@ -9,6 +9,7 @@ from pitchcast import catalog
 from pitchcast.functions.rates import ASSISTS, GOALS, TARGETS, Target, per_match_rate, season_projection
 from pitchcast.operators import models
 from pitchcast.operators.leaderboard import leaderboard
+from pitchcast.plans import sql_fragments as sq
 from pitchcast.plans.features import features
 from pitchcast.plans.messages import (decode_player_messages, decode_team_messages,
                                       latest_player_stats, latest_team_played)
@@ -139,3 +140,105 @@ def projected_top_scorers_batch(spark: SparkSession, folder: str) -> DataFrame:
 def projected_top_assisters_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten projected assist makers from the topics, fitted and scored in batch."""
     return projected_leaderboard(spark, folder, ASSISTS)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return. Models are the
+# closed-form least-squares solution from population covariances.
+
+PARSE_FEATURE_DUMP_SQL = """SELECT file_name, line_no,
+  json_extract_string(line, '$."Squadra"') AS Squadra,
+  TRY_CAST(json_extract(line, '$."PG"') AS BIGINT) AS PG,
+  json_extract_string(line, '$."squadreTimestamp"') AS squadreTimestamp,
+  json_extract_string(line, '$."Giocatore"') AS Giocatore,
+  json_extract_string(line, '$."Ruolo"') AS Ruolo,
+  json_extract_string(line, '$."SquadraGiocatori"') AS SquadraGiocatori,
+  TRY_CAST(json_extract(line, '$."Reti"') AS BIGINT) AS Reti,
+  TRY_CAST(json_extract(line, '$."Assist"') AS BIGINT) AS Assist,
+  TRY_CAST(json_extract(line, '$."xG"') AS DOUBLE) AS xG,
+  TRY_CAST(json_extract(line, '$."xAG"') AS DOUBLE) AS xAG,
+  json_extract_string(line, '$."giocatoriTimestamp"') AS giocatoriTimestamp,
+  TRY_CAST(json_extract(line, '$."xG_per_partita"') AS DOUBLE) AS xG_per_partita,
+  TRY_CAST(json_extract(line, '$."xAG_per_partita"') AS DOUBLE) AS xAG_per_partita
+FROM feature_dump"""
+
+SEASON_PROJECTION_LABELS_SQL = f"""WITH {sq.DUMP_ROWS}
+SELECT file_name, line_no, {sq.rate('xg', 'played')} AS xg_per_match,
+       {sq.rate('xag', 'played')} AS xag_per_match,
+       {sq.label('goals', 'xg', 'played')} AS label_goals,
+       {sq.label('assists', 'xag', 'played')} AS label_assists
+FROM dump"""
+
+
+def _exclusions(target: str, actual: str, expected: str) -> str:
+    return f"""SELECT file_name, line_no, '{target}' AS target,
+         CASE WHEN played IS NULL THEN 'missing_played'
+              WHEN {actual} IS NULL THEN 'missing_actual'
+              WHEN {expected} IS NULL THEN 'missing_expected'
+              WHEN played <= 0 THEN 'zero_played' END AS reason
+  FROM dump"""
+
+
+TRAINING_EXCLUSIONS_SQL = f"""WITH {sq.DUMP_ROWS}
+SELECT * FROM ({_exclusions('goals', 'goals', 'xg')}
+  UNION ALL {_exclusions('assists', 'assists', 'xag')}) WHERE reason IS NOT NULL"""
+
+_DUMP_MODELS = f"""{sq.DUMP_ROWS}, {sq.dump_model('goals', 'goals', 'xg')},
+{sq.dump_model('assists', 'assists', 'xag')}"""
+
+
+def _summary(target: str) -> str:
+    return f"""SELECT '{target}' AS target, m.w1 AS weight_actual, m.w2 AS weight_rate,
+         m.b0 AS intercept,
+         (SELECT sqrt(avg(pow(y - (m.b0 + m.w1 * x1 + m.w2 * x2), 2))) FROM {target}_train) AS rmse,
+         (SELECT count(*) FROM {target}_train) AS rows_used,
+         (SELECT count(*) FROM dump) - (SELECT count(*) FROM {target}_train) AS rows_left_out
+  FROM {target}_model m"""
+
+
+TRAIN_SEASON_MODELS_SQL = f"""WITH {_DUMP_MODELS}
+{_summary('goals')} UNION ALL {_summary('assists')}"""
+
+
+def _prediction(target: str, actual: str, expected: str, played: str = "played") -> str:
+    return (f"(SELECT b0 FROM {target}_model) + (SELECT w1 FROM {target}_model) * {actual}"
+            f" + (SELECT w2 FROM {target}_model) * {sq.rate(expected, played)}")
+
+
+SCORE_FEATURE_DUMP_SQL = f"""WITH {_DUMP_MODELS}
+SELECT file_name, line_no, {sq.label('goals', 'xg', 'played')} AS label_goals,
+       {_prediction('goals', 'goals', 'xg')} AS predicted_goals,
+       {sq.label('assists', 'xag', 'played')} AS label_assists,
+       {_prediction('assists', 'assists', 'xag')} AS predicted_assists
+FROM dump"""
+
+RELOADED_MODEL_SCORES_SQL = SCORE_FEATURE_DUMP_SQL
+
+LATEST_SEASON_PROJECTION_SQL = f"""WITH {_DUMP_MODELS}, {sq.PLAYER_LATEST},
+{sq.DECODED_TEAMS}, {sq.TEAM_LATEST_BODY}
+SELECT p.team, p.player, t.played, p.goals, p.assists,
+       {_prediction('goals', 'p.goals', 'p.xg', 't.played')} AS predicted_goals,
+       {_prediction('assists', 'p.assists', 'p.xag', 't.played')} AS predicted_assists
+FROM player_latest p JOIN team_latest t ON p.team = t.team WHERE t.played IS NOT NULL"""
+
+
+def _projected(target: str, actual: str, expected: str, rate: str) -> str:
+    return f"""WITH {sq.FEATURES},
+train AS (
+  SELECT CAST({actual} AS DOUBLE) AS x1, {rate} AS x2,
+         {sq.label(actual, expected, 'played')} AS y
+  FROM features WHERE {actual} IS NOT NULL AND {rate} IS NOT NULL
+    AND played IS NOT NULL AND played > 0
+),
+fit AS ({sq.ols('train', 'x1', 'x2', 'y')}),
+model AS (SELECT w1, w2, my - w1 * m1 - w2 * m2 AS b0 FROM fit),
+scored AS (
+  SELECT player, {actual} AS actual,
+         (SELECT b0 FROM model) + (SELECT w1 FROM model) * {actual}
+           + (SELECT w2 FROM model) * {rate} AS predicted
+  FROM features WHERE {actual} IS NOT NULL AND {rate} IS NOT NULL
+),
+{sq.leaderboard('scored', 'player', 'predicted', 'actual')}"""
+
+
+PROJECTED_TOP_SCORERS_BATCH_SQL = _projected("goals", "goals", "xg", "xg_per_match")
+PROJECTED_TOP_ASSISTERS_BATCH_SQL = _projected("assists", "assists", "xag", "xag_per_match")
