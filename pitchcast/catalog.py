@@ -16,6 +16,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table (a Parquet file or folder named ``<name>.parquet``)."""
-    return spark.read.parquet(table_path(folder, name))
+def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table (a Parquet file or folder named ``<name>.parquet``).
+
+    The per-row work on these tables (JSON decoding, HTML parsing) is CPU
+    bound. A table stored as fewer file splits than the cluster has cores is
+    spread round-robin over the default parallelism; large tables already have
+    more splits than cores and are read as they lie, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

@@ -54,28 +54,41 @@ def is_json_object(value: Column | str = "value") -> Column:
     return F.from_json(value_text(value), "map<string,string>").isNotNull()
 
 
+def text_fields(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the value parsed once into the all-text ``schema``
+    as ``_f0``, ``_f1``, ... in field order.
+
+    The parse sits in a one-row generator. Without it the optimizer copies the
+    parse into filters it pushes below (such as the not-null tests a join
+    infers on club name and time) and parses each value several times.
+    """
+    parsed = records.select(*keep, F.explode(F.array(fields(schema))).alias("_j"))
+    return parsed.select(*keep, *[F.col("_j")[f.name].alias(f"_f{i}")
+                                  for i, f in enumerate(schema.fields)])
+
+
 def decode_team_records(records: DataFrame) -> DataFrame:
     """Club records to ``offset, partition, team, played, team_ts``."""
-    j = fields(TEAM_SCHEMA)
-    return records.select(
-        F.col("offset"), F.col("partition"),
-        j["Squadra"].alias("team"),
-        guarded_int(j["PG"]).alias("played"),
-        iso_timestamp(j["@timestamp"]).alias("team_ts"),
+    t = text_fields(records, TEAM_SCHEMA, ["offset", "partition"])
+    return t.select(
+        "offset", "partition",
+        F.col("_f0").alias("team"),
+        guarded_int("_f1").alias("played"),
+        iso_timestamp("_f2").alias("team_ts"),
     )
 
 
 def decode_player_records(records: DataFrame) -> DataFrame:
     """Player records to typed snapshots; the player's own PG is ignored."""
-    j = fields(PLAYER_SCHEMA)
-    return records.select(
-        F.col("offset"), F.col("partition"),
-        j["Giocatore"].alias("player"),
-        j["Ruolo"].alias("role"),
-        j["Squadra"].alias("team"),
-        guarded_int(j["Reti"]).alias("goals"),
-        guarded_int(j["Assist"]).alias("assists"),
-        guarded_float(j["xG"]).alias("xg"),
-        guarded_float(j["xAG"]).alias("xag"),
-        iso_timestamp(j["@timestamp"]).alias("player_ts"),
+    t = text_fields(records, PLAYER_SCHEMA, ["offset", "partition"])
+    return t.select(
+        "offset", "partition",
+        F.col("_f0").alias("player"),
+        F.col("_f1").alias("role"),
+        F.col("_f2").alias("team"),
+        guarded_int("_f3").alias("goals"),
+        guarded_int("_f4").alias("assists"),
+        guarded_float("_f5").alias("xg"),
+        guarded_float("_f6").alias("xag"),
+        iso_timestamp("_f7").alias("player_ts"),
     )
