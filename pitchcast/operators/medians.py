@@ -97,14 +97,24 @@ def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
     return result
 
 
+# Just above one half: for any group under ten million values this rank lands on
+# the upper middle value, while 0.5 lands on the lower one.
+_UPPER_MIDDLE = 0.5000001
+
+
 def approx_medians(df: DataFrame, keys: list[str], values: dict[str, str],
                    accuracy: int = 10_000) -> DataFrame:
     """Estimated medians with bounded memory per group (``percentile_approx``).
 
-    Each group keeps a quantile sketch whose size depends on ``accuracy`` only,
-    so partial aggregates of a hot group merge cheaply. The reported value is
-    an element of the group within about ``1/accuracy`` of rank 0.5.
+    Each group keeps one quantile sketch whose size depends on ``accuracy``
+    only, so partial aggregates of a hot group merge cheaply. The estimate is
+    the mean of the sketch's values at the lower and upper middle ranks: exact
+    while a group is small enough for the sketch to hold it, and within about
+    ``1/accuracy`` of rank 0.5 beyond that.
     """
-    aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(name)
-            for name, c in values.items()]
+    aggs = []
+    for name, c in values.items():
+        both = F.percentile_approx(F.col(c).cast("double"),
+                                   F.array(F.lit(0.5), F.lit(_UPPER_MIDDLE)), accuracy)
+        aggs.append(((both[0] + both[1]) / F.lit(2.0)).alias(name))
     return df.groupBy(*keys).agg(*aggs)

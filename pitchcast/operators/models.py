@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -90,19 +91,38 @@ def fit(features: DataFrame, target: Target, played: str = "played") -> FittedMo
     weights are then one of many equivalent solutions.
     """
     rows = training_rows(features, target, played)
-    if not rows.limit(1).count():
-        raise EmptyTrainingSet(
-            f"no usable training row for {target.name}: every row lacks "
-            f"{target.actual}, {target.expected} or a positive {played}")
     assembler = VectorAssembler(inputCols=["actual", "rate"], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="label",
                                   predictionCol="prediction", regParam=0.0,
                                   elasticNetParam=0.0, fitIntercept=True,
                                   standardization=True, solver="normal")
-    pipeline = Pipeline(stages=[assembler, regression]).fit(rows)
+    try:
+        pipeline = Pipeline(stages=[assembler, regression]).fit(rows)
+    except Exception:
+        if not rows.limit(1).count():
+            raise EmptyTrainingSet(
+                f"no usable training row for {target.name}: every row lacks "
+                f"{target.actual}, {target.expected} or a positive {played}") from None
+        raise
     return FittedModel(target, pipeline)
 
 
+def fit_all(features: DataFrame, targets, played: str = "played") -> list[FittedModel]:
+    """Fit several targets on one pass over the input.
+
+    The narrow numeric columns are kept (memory, then disk) for the fits, so
+    the source is read and parsed once rather than once per target; the copy
+    is dropped afterwards and can be rebuilt from the source if an executor
+    holding part of it is lost.
+    """
+    cols = sorted({played, *[c for t in targets for c in (t.actual, t.expected)]})
+    narrow = features.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return [fit(narrow, t, played) for t in targets]
+    finally:
+        narrow.unpersist()
+
+
 def summarise(spark: SparkSession, features: DataFrame, models: list[FittedModel],
               played: str = "played") -> DataFrame:
     """One row per target: weights, intercept, training RMSE and row counts.

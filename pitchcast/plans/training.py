@@ -57,7 +57,7 @@ def training_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_models(rows: DataFrame) -> list[models.FittedModel]:
-    return [models.fit(rows, t) for t in TARGETS]
+    return models.fit_all(rows, TARGETS)
 
 
 def train_season_models(spark: SparkSession, folder: str) -> DataFrame:
