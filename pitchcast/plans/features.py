@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchcast.operators import decode
 from pitchcast.operators.features import FEATURE_COLUMNS, join_features, to_dump_format
 from pitchcast.operators.interval_join import interval_join
+from pitchcast.operators.replays import first_copies
 from pitchcast.plans import sql_fragments as sq
 from pitchcast.plans.messages import player_records, team_records
 from pitchcast.session import run_dir
@@ -37,15 +38,6 @@ def team_player_features(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """Per topic, the record with the smallest (partition, offset) among records
-    with identical value bytes."""
-    firsts = (records.groupBy("topic", "value")
-              .agg(F.min(F.struct("partition", "offset")).alias("_k")))
-    return firsts.select("topic", "value", F.col("_k.partition").alias("partition"),
-                         F.col("_k.offset").alias("offset"))
-
-
 def team_player_features_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The feature join after dropping replayed broker records."""
     teams = decode.decode_team_records(first_copies(team_records(spark, folder)))

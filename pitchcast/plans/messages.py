@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchcast import catalog
 from pitchcast.functions.coercion import float_matches, int_matches, iso_timestamp
 from pitchcast.operators import decode
+from pitchcast.operators.replays import copy_groups
 from pitchcast.operators.sequences import previous_row, running_max_before
 from pitchcast.plans import sql_fragments as sq
 from pitchcast.session import run_dir
@@ -110,13 +111,11 @@ def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["topic", "value", "offset", "timestamp"]
     both = team_records(spark, folder).select(*cols).unionByName(
         player_records(spark, folder).select(*cols))
-    return (both.groupBy("topic", "value")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-            .where(F.col("copies") > 1)
-            .select("topic", F.col("value").cast("string").alias("value"), "copies",
-                    "first_offset", "last_offset", "first_seen", "last_seen"))
+    groups = copy_groups(both, [
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")])
+    return groups.select("topic", F.col("value").cast("string").alias("value"), "copies",
+                         "first_offset", "last_offset", "first_seen", "last_seen")
 
 
 def latest_team_played(teams: DataFrame) -> DataFrame:
