@@ -242,3 +242,43 @@ scored AS (
 
 PROJECTED_TOP_SCORERS_BATCH_SQL = _projected("goals", "goals", "xg", "xg_per_match")
 PROJECTED_TOP_ASSISTERS_BATCH_SQL = _projected("assists", "assists", "xag", "xag_per_match")
+
+
+def model_residuals_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Per club, how well both season models fit its dumped training rows.
+
+    Both models are fitted on the whole dump; per club and target this gives
+    the rows used, the mean residual (label minus prediction: a positive value
+    means the model under-projects that club) and the root mean squared
+    residual. Clubs whose players the linear projection systematically misses
+    show up with a large mean residual.
+    """
+    rows = dump_features(spark, folder)
+    fitted = fit_models(rows)
+    parts = []
+    for m in fitted:
+        t = m.target
+        residual = (season_projection(t.actual, t.expected, "played")
+                    - m.predict(t.actual, per_match_rate(t.expected, "played")))
+        parts.append(rows.where(models.usable(t) & F.col("team").isNotNull()).select(
+            "team", F.lit(t.name).alias("target"), residual.alias("residual")))
+    both = parts[0].unionByName(parts[1])
+    return both.groupBy("team", "target").agg(
+        F.count(F.lit(1)).alias("rows_used"), F.avg("residual").alias("mean_residual"),
+        F.sqrt(F.avg(F.pow("residual", 2))).alias("rmse"))
+
+
+def _residuals(target: str, actual: str, expected: str) -> str:
+    return f"""SELECT team, '{target}' AS target,
+         {sq.label(actual, expected, 'played')}
+           - ({_prediction(target, actual, expected)}) AS residual
+  FROM dump WHERE {actual} IS NOT NULL AND {expected} IS NOT NULL AND played IS NOT NULL
+    AND played > 0 AND team IS NOT NULL"""
+
+
+MODEL_RESIDUALS_BY_TEAM_SQL = f"""WITH {_DUMP_MODELS},
+residuals AS ({_residuals('goals', 'goals', 'xg')}
+  UNION ALL {_residuals('assists', 'assists', 'xag')})
+SELECT team, target, count(*) AS rows_used, avg(residual) AS mean_residual,
+       sqrt(avg(residual * residual)) AS rmse
+FROM residuals GROUP BY team, target"""
