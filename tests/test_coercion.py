@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pitchcast.functions.coercion import guarded_float, guarded_int, iso_timestamp
 from pitchcast.functions.rates import per_match_rate, season_projection
