@@ -127,26 +127,28 @@ def summarise(spark: SparkSession, features: DataFrame, models: list[FittedModel
               played: str = "played") -> DataFrame:
     """One row per target: weights, intercept, training RMSE and row counts.
 
-    RMSE and counts are computed by one aggregation per target over the rows.
+    RMSE and counts of every target come from a single aggregation pass; the
+    per-target rows are then unpivoted from that one summary row.
     """
-    parts = []
-    for m in models:
+    stats = []
+    for i, m in enumerate(models):
         t = m.target
         label = season_projection(t.actual, t.expected, played)
         residual = label - m.predict(t.actual, per_match_rate(t.expected, played))
-        ok = usable(t, played)
-        stats = features.agg(
-            F.sqrt(F.avg(F.when(ok, F.pow(residual, 2)))).alias("rmse"),
-            F.count(F.when(ok, 1)).alias("rows_used"),
-            F.count(F.when(~F.coalesce(ok, F.lit(False)), 1)).alias("rows_left_out"))
-        parts.append(stats.select(
-            F.lit(t.name).alias("target"), F.lit(m.weight_actual).alias("weight_actual"),
-            F.lit(m.weight_rate).alias("weight_rate"), F.lit(m.intercept).alias("intercept"),
-            "rmse", "rows_used", "rows_left_out"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ok = F.coalesce(usable(t, played), F.lit(False))
+        stats += [F.sqrt(F.avg(F.when(ok, F.pow(residual, 2)))).alias(f"rmse_{i}"),
+                  F.count(F.when(ok, 1)).alias(f"used_{i}"),
+                  F.count(F.when(~ok, 1)).alias(f"left_{i}")]
+    row = features.agg(*stats)
+    per_target = F.explode(F.array(*[
+        F.struct(F.lit(m.target.name).alias("target"),
+                 F.lit(m.weight_actual).alias("weight_actual"),
+                 F.lit(m.weight_rate).alias("weight_rate"),
+                 F.lit(m.intercept).alias("intercept"),
+                 F.col(f"rmse_{i}").alias("rmse"), F.col(f"used_{i}").alias("rows_used"),
+                 F.col(f"left_{i}").alias("rows_left_out"))
+        for i, m in enumerate(models)]))
+    return row.select(per_target.alias("s")).select("s.*")
 
 
 def save(model: FittedModel, path: str) -> None:

@@ -22,6 +22,11 @@ def whole_millis_between(start: str, end: str):
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1000)).cast("long")
 
 
+def utc_hour(ts: str):
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def team_records(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.load(spark, folder, catalog.TEAM_MESSAGES)
 
@@ -164,7 +169,7 @@ def message_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     both = lagged(team_records(spark, folder)).unionByName(lagged(player_records(spark, folder)))
     lag = whole_millis_between("ingest_ts", "timestamp")
     return (both.where(F.col("ingest_ts").isNotNull())
-            .select("topic", F.date_trunc("hour", "timestamp").alias("hour"), lag.alias("lag_ms"))
+            .select("topic", utc_hour("timestamp").alias("hour"), lag.alias("lag_ms"))
             .groupBy("topic", "hour")
             .agg(F.count(F.lit(1)).alias("records"), F.max("lag_ms").alias("max_lag_ms"),
                  F.count(F.when(F.col("lag_ms") > LATE_AFTER_MS, 1)).alias("late_records")))
