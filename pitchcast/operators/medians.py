@@ -20,6 +20,10 @@ instead selects order statistics after a range-partitioned sort:
 
 Both uses of the sorted data read the same (reused) shuffle, so positions agree.
 The median of an even count is the mean of the two middle values.
+
+This pipeline has a fixed cost of a few small stages. A first count of values
+per group decides: when every group is small enough for one task to hold, a
+single map-side-combined ``median`` aggregation gives the same values for less.
 """
 
 from __future__ import annotations
@@ -42,8 +46,14 @@ def _long_values(df: DataFrame, keys: list[str], values: dict[str, str]) -> Data
             .where(F.col(_V).isNotNull()))
 
 
+# Largest group (values of one metric) the plain aggregation may hold in one
+# task; beyond it the range-partitioned selection is used.
+MAX_GROUP_VALUES = 1_000_000
+
+
 def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
-                  counts: dict[str, str] | None = None) -> DataFrame:
+                  counts: dict[str, str] | None = None,
+                  max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
     """Exact median of each value column per group of ``keys``, nulls ignored.
 
     ``values`` maps output column name to input column. ``counts`` optionally
@@ -51,17 +61,50 @@ def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
     the number of non-null values behind that median. Only groups with at least
     one non-null value appear; a column with no value in a group is null. With
     ``keys=[]`` the result is one global row (or none for empty input).
+
+    A first, map-side-combined count finds the largest group. When no group
+    exceeds ``max_group_values``, one ``median`` aggregation (which holds a
+    group's values in its buffer) is cheapest; otherwise, or for a global
+    median over many rows, the range-partitioned selection below is used.
     """
     names = list(values)
     long = _long_values(df, keys, values)
+    biggest = long.groupBy(*keys, _M).count().agg(F.max("count")).first()[0]
+    if biggest is not None and biggest <= max_group_values:
+        per_metric = long.groupBy(*keys, _M).agg(F.median(_V).alias("_median"),
+                                                 F.count(F.lit(1)).alias("_total"))
+        return _pivot(per_metric, keys, names, counts)
+    return _ranked_medians(long, keys, names, counts)
+
+
+def _pivot(per_metric: DataFrame, keys: list[str], names: list[str],
+           counts: dict[str, str] | None) -> DataFrame:
+    """One row per group with a median column (and count columns) per metric."""
+    result_cols = [F.max(F.when(F.col(_M) == i, F.col("_median"))).alias(name)
+                   for i, name in enumerate(names)]
+    for out, src in (counts or {}).items():
+        result_cols.append(F.coalesce(
+            F.max(F.when(F.col(_M) == names.index(src), F.col("_total"))),
+            F.lit(0)).cast("long").alias(out))
+    result = per_metric.groupBy(*keys).agg(*result_cols)
+    if not keys:
+        # A global aggregate always yields one row; keep it only for non-empty input.
+        result = result.where(F.coalesce(*[F.col(n) for n in names]).isNotNull())
+    return result
+
+
+def _ranked_medians(long: DataFrame, keys: list[str], names: list[str],
+                    counts: dict[str, str] | None) -> DataFrame:
+    """Medians by rank selection after a range-partitioned sort (steps 1-4 above)."""
+    spark = long.sparkSession
     order = [*keys, _M, _V]
     ranged = (long.repartitionByRange(*[F.col(c) for c in order])
               .sortWithinPartitions(*order)
               .withColumn(_POS, F.monotonically_increasing_id()))
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
         # Without exchange reuse the two readers below could sample different
         # range bounds; pin the layout in the shared folder instead.
-        ensure_checkpoint_dir(df.sparkSession)
+        ensure_checkpoint_dir(spark)
         ranged = ranged.checkpoint()
 
     pieces = (ranged.groupBy(*keys, _M, F.shiftright(F.col(_POS), _POSITION_BITS).alias(_PART))
@@ -84,17 +127,7 @@ def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
     per_metric = (picked.groupBy(*keys, _M)
                   .agg(F.sum(F.col(_V) * F.lit(0.5)).alias("_median"),
                        F.max("_total").alias("_total")))
-    result_cols = [F.max(F.when(F.col(_M) == i, F.col("_median"))).alias(name)
-                   for i, name in enumerate(names)]
-    for out, src in (counts or {}).items():
-        result_cols.append(F.coalesce(
-            F.max(F.when(F.col(_M) == names.index(src), F.col("_total"))),
-            F.lit(0)).cast("long").alias(out))
-    result = per_metric.groupBy(*keys).agg(*result_cols)
-    if not keys:
-        # A global aggregate always yields one row; keep it only for non-empty input.
-        result = result.where(F.coalesce(*[F.col(n) for n in names]).isNotNull())
-    return result
+    return _pivot(per_metric, keys, names, counts)
 
 
 # Just above one half: for any group under ten million values this rank lands on

@@ -30,11 +30,14 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
 def team_player_features(spark: SparkSession, folder: str) -> DataFrame:
     """Club and player snapshots joined within 10 s, with per-match rates.
 
-    The joined rows are also appended, in the training file format, to JSON
-    files below the shared folder, where the training job can read them.
+    The join runs once: its rows are written as a table below the shared
+    folder, appended from there in the training file format to JSON files the
+    training job reads, and returned from the table.
     """
-    rows = features(spark, folder)
-    ndjson_sink(to_dump_format(rows), run_dir(spark, "features") + "/json", mode="append")
+    base = run_dir(spark, "features")
+    features(spark, folder).write.mode("overwrite").parquet(base + "/rows")
+    rows = spark.read.parquet(base + "/rows")
+    ndjson_sink(to_dump_format(rows), base + "/json", mode="append")
     return rows
 
 

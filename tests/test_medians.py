@@ -16,11 +16,13 @@ from pitchcast.operators.medians import approx_medians, exact_medians
                           st.one_of(st.none(), st.integers(-50, 50).map(float)),
                           st.one_of(st.none(), st.floats(-1e6, 1e6))),
                 min_size=1, max_size=200),
-       st.integers(1, 9))
-def test_exact_medians_match_brute_force(spark, rows, parts):
+       st.integers(1, 9), st.sampled_from([0, 1_000_000]))
+def test_exact_medians_match_brute_force(spark, rows, parts, bound):
+    """Both the rank-selection path (bound 0) and the plain aggregation."""
     df = spark.createDataFrame(rows, "g string, a double, b double").repartition(parts)
     got = {r.g: (r.ma, r.mb, r.na) for r in
-           exact_medians(df, ["g"], {"ma": "a", "mb": "b"}, counts={"na": "ma"}).collect()}
+           exact_medians(df, ["g"], {"ma": "a", "mb": "b"}, counts={"na": "ma"},
+                         max_group_values=bound).collect()}
     groups = {g for g, a, b in rows if a is not None or b is not None}
     assert set(got) == groups
     for g in groups:
@@ -34,8 +36,20 @@ def test_exact_medians_match_brute_force(spark, rows, parts):
 
 def test_global_median_and_empty_input(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 4, 2]], "v double")
-    assert exact_medians(df, [], {"m": "v"}).first().m == 3.0
-    assert exact_medians(df.where("v > 10"), [], {"m": "v"}).count() == 0
+    for bound in (0, 1_000_000):
+        assert exact_medians(df, [], {"m": "v"}, max_group_values=bound).first().m == 3.0
+        assert exact_medians(df.where("v > 10"), [], {"m": "v"},
+                             max_group_values=bound).count() == 0
+
+
+def test_both_paths_agree_bit_for_bit(spark):
+    import random
+    random.seed(11)
+    rows = [(random.choice("abc"), random.random() * 100) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ranked = {r.g: r.m for r in exact_medians(df, ["g"], {"m": "v"}, max_group_values=0).collect()}
+    plain = {r.g: r.m for r in exact_medians(df, ["g"], {"m": "v"}).collect()}
+    assert ranked == plain
 
 
 def _docs(spark):
