@@ -71,3 +71,19 @@ def test_ingest_stream_equals_batch(spark):
     batch = sorted(routed_messages(spark.createDataFrame(
         [r for rows in files for r in rows], LINE_SCHEMA)).collect())
     assert streamed == batch and len(streamed) == 2
+
+
+def test_ndjson_files_stream_into_json_files(spark, tmp_path_factory):
+    from pitchcast.operators.ingest import routed_messages
+    from pitchcast.sources.files import json_stream_sink, ndjson_stream_source
+    from pyspark.sql import functions as F
+    base = _scratch(spark)
+    inbox = tmp_path_factory.mktemp("inbox")
+    (inbox / "serie_squad_mod.json").write_text(
+        '{"Squadra": "North", "PG": 3}\n{"Squadra": "South", "PG": 4}\n', encoding="utf-8")
+    lines = ndjson_stream_source(spark, str(inbox)).withColumn("line_no", F.lit(None).cast("int"))
+    query = json_stream_sink(routed_messages(lines), base + "/out", base + "/checkpoint")
+    query.awaitTermination()
+    got = [json.loads(r.value) for r in spark.read.json(base + "/out").collect()]
+    assert sorted(g["Squadra"] for g in got) == ["North", "South"]
+    assert all(g["type"] == "squadre" for g in got)
