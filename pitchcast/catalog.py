@@ -16,15 +16,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+# Tables whose rows are parsed (JSON values, HTML pages): CPU-bound per row.
+PARSED_TABLES = {STAT_PAGES, FEED_LINES, TEAM_MESSAGES, PLAYER_MESSAGES, FEATURE_DUMP}
+
+
+def load(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read one table (a Parquet file or folder named ``<name>.parquet``).
 
-    The per-row work on these tables (JSON decoding, HTML parsing) is CPU
-    bound. A table stored as fewer file splits than the cluster has cores is
-    spread round-robin over the default parallelism; large tables already have
-    more splits than cores and are read as they lie, without a shuffle.
+    The per-row work on the parsed tables (JSON decoding, HTML parsing) is
+    CPU bound. Such a table stored as fewer file splits than the cluster has
+    cores is spread round-robin over the default parallelism; large tables
+    already have more splits than cores and are read as they lie, without a
+    shuffle. Typed tables are always read as they lie.
     """
     df = spark.read.parquet(table_path(folder, name))
+    if spread is None:
+        spread = name in PARSED_TABLES
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:

@@ -11,18 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pitchcast.operators.medians import approx_medians, exact_medians
+from pitchcast.operators.medians import MAX_GROUP_VALUES, approx_medians, exact_medians
 
 LEADERBOARD_COLUMNS = ["rank", "player", "is_other", "median_predicted", "median_actual"]
 
 
 def group_medians(rows: DataFrame, key: str, predicted: str, actual: str,
-                  exact: bool = True) -> DataFrame:
+                  exact: bool = True, largest_group: int | None = None) -> DataFrame:
     """Per group: ``median_predicted`` and ``median_actual`` (nulls ignored)."""
     values = {"median_predicted": predicted, "median_actual": actual}
     if exact:
-        return exact_medians(rows, [key], values)
+        return exact_medians(rows, [key], values, largest_group=largest_group)
     return approx_medians(rows, [key], values)
 
 
@@ -35,29 +36,49 @@ def _ranking(rank_by: str, key: str):
     raise ValueError(f"rank_by must be 'predicted' or 'actual', not {rank_by!r}")
 
 
+LEADERBOARD_SCHEMA = T.StructType([
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("player", T.StringType()),
+    T.StructField("is_other", T.BooleanType()),
+    T.StructField("median_predicted", T.DoubleType()),
+    T.StructField("median_actual", T.DoubleType()),
+])
+
+
 def leaderboard(rows: DataFrame, key: str, predicted: str, actual: str, k: int = 10,
                 rank_by: str = "predicted", exact: bool = True) -> DataFrame:
     """Top ``k`` groups of ``key`` by median, plus an "Other" row.
 
     Input rows need a non-null ``predicted``; rows with a null ``key`` are left
-    out. The top-k is a ``TakeOrderedAndProject`` over the group medians, and
-    the "Other" row is an anti join against those (at most ``k``) names, which
-    is broadcast because its size is bounded by ``k``.
+    out. A row count bounds the size of every group and of the rest; only an
+    input above the plain-aggregation bound also counts rows per group. The group medians are computed once; their top
+    ``k`` (a bounded report of ``k`` rows, taken with ``TakeOrderedAndProject``)
+    come back to the driver, and the "Other" row is the median over the rows
+    whose name is not among those ``k``.
     """
+    spark = rows.sparkSession
     used = rows.where(F.col(key).isNotNull() & F.col(predicted).isNotNull()).select(
         F.col(key), F.col(predicted), F.col(actual))
-    medians = group_medians(used, key, predicted, actual, exact)
-    order = _ranking(rank_by, key)
-    top = medians.orderBy(*order).limit(k)
-    ranked = top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col(key).alias("player"), F.lit(False).alias("is_other"),
-        F.col("median_predicted").cast("double").alias("median_predicted"),
-        F.col("median_actual").cast("double").alias("median_actual"))
-    rest = used.join(F.broadcast(top.select(key)), key, "left_anti")
+    total = used.count()
+    if total <= MAX_GROUP_VALUES:
+        # Every group, and the rest, is no larger than the whole input.
+        medians = group_medians(used, key, predicted, actual, exact, largest_group=total)
+        top = medians.orderBy(*_ranking(rank_by, key)).limit(k).collect()
+        rest_size = total
+    else:
+        sizes = used.groupBy(key).count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        medians = group_medians(used, key, predicted, actual, exact, largest_group=largest)
+        top = (medians.join(sizes, key).orderBy(*_ranking(rank_by, key)).limit(k).collect())
+        rest_size = total - sum(r["count"] for r in top)
+    names = [r[key] for r in top]
+    ranked = spark.createDataFrame(
+        [(i + 1, r[key], False, _float(r["median_predicted"]), _float(r["median_actual"]))
+         for i, r in enumerate(top)], LEADERBOARD_SCHEMA)
+    rest = used.where(~F.col(key).isin(names)) if names else used
     other_values = {"median_predicted": predicted, "median_actual": actual}
     if exact:
-        other = exact_medians(rest, [], other_values)
+        other = exact_medians(rest, [], other_values, largest_group=rest_size)
     else:
         other = approx_medians(rest, [], other_values).where(F.col("median_predicted").isNotNull())
     other_row = other.select(
@@ -68,6 +89,10 @@ def leaderboard(rows: DataFrame, key: str, predicted: str, actual: str, k: int =
     return ranked.unionByName(other_row)
 
 
+def _float(v):
+    return None if v is None else float(v)
+
+
 def top_per_group(rows: DataFrame, group: str, key: str, predicted: str, actual: str,
                   k: int = 3) -> DataFrame:
     """Per ``group``, its ``k`` keys with the highest median ``predicted``.

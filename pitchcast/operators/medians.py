@@ -53,7 +53,8 @@ MAX_GROUP_VALUES = 1_000_000
 
 def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
                   counts: dict[str, str] | None = None,
-                  max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
+                  max_group_values: int | None = None,
+                  largest_group: int | None = None) -> DataFrame:
     """Exact median of each value column per group of ``keys``, nulls ignored.
 
     ``values`` maps output column name to input column. ``counts`` optionally
@@ -66,10 +67,16 @@ def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
     exceeds ``max_group_values``, one ``median`` aggregation (which holds a
     group's values in its buffer) is cheapest; otherwise, or for a global
     median over many rows, the range-partitioned selection below is used.
+    A caller that already knows an upper bound on the largest group's size
+    passes it as ``largest_group`` and saves that count.
     """
     names = list(values)
+    if max_group_values is None:
+        max_group_values = MAX_GROUP_VALUES
     long = _long_values(df, keys, values)
-    biggest = long.groupBy(*keys, _M).count().agg(F.max("count")).first()[0]
+    biggest = largest_group
+    if biggest is None:
+        biggest = long.groupBy(*keys, _M).count().agg(F.max("count")).first()[0]
     if biggest is not None and biggest <= max_group_values:
         per_metric = long.groupBy(*keys, _M).agg(F.median(_V).alias("_median"),
                                                  F.count(F.lit(1)).alias("_total"))

@@ -83,3 +83,15 @@ def test_approx_median_is_an_element_near_the_middle(spark):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
     m = approx_medians(df, ["g"], {"m": "v"}).first().m
     assert values[int(0.49 * 1001) - 1] <= m <= values[int(0.51 * 1001)]
+
+
+def test_leaderboard_skew_safe_path_gives_the_same_board(spark, monkeypatch):
+    from pitchcast.operators import leaderboard as board_module
+    from pitchcast.operators import medians as medians_module
+    plain = sorted(map(tuple, leaderboard(_docs(spark), "name", "pred", "actual", k=2).collect()),
+                   key=str)
+    monkeypatch.setattr(board_module, "MAX_GROUP_VALUES", 0)
+    monkeypatch.setattr(medians_module, "MAX_GROUP_VALUES", 0)
+    ranked = sorted(map(tuple, leaderboard(_docs(spark), "name", "pred", "actual", k=2).collect()),
+                    key=str)
+    assert ranked == plain
