@@ -11,7 +11,7 @@ from pitchcast.operators.interval_join import interval_join
 from pitchcast.operators.replays import first_copies
 from pitchcast.plans import sql_fragments as sq
 from pitchcast.plans.messages import player_records, team_records
-from pitchcast.session import run_dir
+from pitchcast.session import materialize, run_dir
 from pitchcast.sources.files import ndjson_sink
 
 
@@ -48,8 +48,11 @@ def team_player_features_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return join_features(teams, players)
 
 
-def _pairs_per_player(spark: SparkSession, folder: str):
+def _pairs_per_player(spark: SparkSession, folder: str, job: str):
+    """Decoded topics (each decoded once and stored) and join pairs per player record."""
     teams, players = decoded_inputs(spark, folder)
+    teams = materialize(spark, teams, job, "teams")
+    players = materialize(spark, players, job, "players")
     joined = join_features(teams, players, keep_partitions=True)
     per_player = (joined.groupBy(F.col("player_partition").alias("partition"),
                                  F.col("player_offset").alias("offset"))
@@ -61,7 +64,7 @@ def _pairs_per_player(spark: SparkSession, folder: str):
 
 def unmatched_player_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every player record the interval join loses, with the first reason."""
-    teams, players, per_player = _pairs_per_player(spark, folder)
+    teams, players, per_player = _pairs_per_player(spark, folder, "unmatched")
     lost = players.join(per_player.select("partition", "offset"), ["partition", "offset"],
                         "left_anti")
     known = (teams.where(F.col("team").isNotNull() & F.col("team_ts").isNotNull())
@@ -87,7 +90,7 @@ def unmatched_player_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_loss_by_team(spark: SparkSession, folder: str) -> DataFrame:
     """Per club: player records the join keeps and loses, and rows it makes."""
-    _, players, per_player = _pairs_per_player(spark, folder)
+    _, players, per_player = _pairs_per_player(spark, folder, "join_loss")
     per_record = (players.where(F.col("team").isNotNull())
                   .join(per_player, ["partition", "offset"], "left")
                   .select("team", F.coalesce("pairs", F.lit(0)).alias("pairs")))
@@ -100,7 +103,7 @@ def join_loss_by_team(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_match_player_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Player records that pair with two or more club records."""
-    _, players, per_player = _pairs_per_player(spark, folder)
+    _, players, per_player = _pairs_per_player(spark, folder, "multi_match")
     multi = per_player.where(F.col("pairs") >= 2)
     return (players.join(multi, ["partition", "offset"], "inner")
             .select("partition", "offset", "team", "player",

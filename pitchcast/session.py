@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/pitchcast/_lineage")
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` once as a table below the shared folder and read it back.
+
+    Used where several branches of one job read the same expensive rows (for
+    example decoded topic records): the work runs once, the lineage is cut at
+    a durable table, and each branch reads narrow columnar data instead.
+    """
+    path = f"{run_dir(spark, job)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
