@@ -161,20 +161,28 @@ def player_latest_stats(spark: SparkSession, folder: str) -> DataFrame:
     return latest_player_stats(decode_player_messages(spark, folder))
 
 
-def message_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly delivery lag per topic between ingest stamp and broker time."""
-    def lagged(records: DataFrame) -> DataFrame:
-        ingest = iso_timestamp(decode.fields(decode.TEAM_SCHEMA)["@timestamp"])
-        return records.select("topic", "timestamp", ingest.alias("ingest_ts"))
-    both = lagged(team_records(spark, folder)).unionByName(lagged(player_records(spark, folder)))
+def lag_rows(records: DataFrame) -> DataFrame:
+    """``topic, timestamp, ingest_ts`` of topic records (batch or stream)."""
+    ingest = iso_timestamp(decode.fields(decode.TEAM_SCHEMA)["@timestamp"])
+    return records.select("topic", "timestamp", ingest.alias("ingest_ts"))
+
+
+def hourly_lag(lagged: DataFrame) -> DataFrame:
+    """Per topic and UTC hour of broker time: records, largest lag, late records."""
     lag = whole_millis_between("ingest_ts", "timestamp")
-    return (both.where(F.col("ingest_ts").isNotNull())
+    return (lagged.where(F.col("ingest_ts").isNotNull())
             .select("topic", utc_hour("timestamp").alias("hour"), lag.alias("lag_ms"))
             .groupBy("topic", "hour")
             .agg(F.count(F.lit(1)).alias("records"), F.max("lag_ms").alias("max_lag_ms"),
                  F.count(F.when(F.col("lag_ms") > LATE_AFTER_MS, 1)).alias("late_records")))
 
 
+def message_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly delivery lag per topic between ingest stamp and broker time."""
+    return hourly_lag(lag_rows(team_records(spark, folder)).unionByName(
+        lag_rows(player_records(spark, folder))))
+
+
 def late_player_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Player records more than 30 minutes behind the latest time already seen
     in their partition (in offset order)."""
