@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchcast import catalog
 from pitchcast.functions.coercion import float_matches, int_matches, iso_timestamp
@@ -11,7 +12,7 @@ from pitchcast.operators import decode
 from pitchcast.operators.replays import copy_groups
 from pitchcast.operators.sequences import previous_row, running_max_before
 from pitchcast.plans import sql_fragments as sq
-from pitchcast.session import run_dir
+from pitchcast.session import materialize, run_dir
 
 HEADER_PLAYER = "Giocatore"
 LATE_AFTER_MS = 30 * 60 * 1000
@@ -77,25 +78,35 @@ def coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
           for o in ("clean", "bad_text", "missing", "overflow")])
 
 
+_CORRUPT = "_corrupt_record"
+
+
 def _quarantine_reasons(records: DataFrame, player: bool) -> DataFrame:
-    is_object = decode.is_json_object()
-    tags = decode.fields(decode.ENVELOPE_SCHEMA)["tags"]
+    """Each record's first disqualifying reason, from a single parse of its value.
+
+    The parse keeps a corrupt-record column, which is set exactly when the
+    value is not a JSON object; ``tags`` is read as raw JSON text and then as
+    a (short) list.
+    """
+    names = ["Squadra", "@timestamp", "tags"] + (["Giocatore"] if player else [])
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                          + [T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(decode.value_text(), schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    j = F.col("_j")
+    staged = records.select("topic", "partition", "offset", "value",
+                            F.explode(F.array(parsed)).alias("_j"))
+    is_object = j.isNotNull() & j[_CORRUPT].isNull()
+    tags = F.from_json(j["tags"], "array<string>")
     failed = F.coalesce(F.array_contains(tags, decode.PARSE_FAILURE_TAG), F.lit(False))
-    if player:
-        j = decode.fields(decode.PLAYER_SCHEMA)
-        name = j["Giocatore"]
-    else:
-        j = decode.fields(decode.TEAM_SCHEMA)
-        name = None
-    reason = (F.when(~is_object, "not_json")
+    reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")
               .when(failed, "parse_failure")
               .when(j["Squadra"].isNull(), "no_team")
               .when(iso_timestamp(j["@timestamp"]).isNull(), "no_time"))
     if player:
-        reason = (reason.when(name == F.lit(HEADER_PLAYER), "header_row")
-                  .when(name.isNull(), "no_player"))
-    return records.select("topic", "partition", "offset", reason.alias("reason"),
-                          F.col("value")).where(F.col("reason").isNotNull())
+        reason = (reason.when(j["Giocatore"] == F.lit(HEADER_PLAYER), "header_row")
+                  .when(j["Giocatore"].isNull(), "no_player"))
+    return staged.select("topic", "partition", "offset", reason.alias("reason"),
+                         F.col("value")).where(F.col("reason").isNotNull())
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,8 +196,14 @@ def message_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_player_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Player records more than 30 minutes behind the latest time already seen
-    in their partition (in offset order)."""
-    players = decode_player_messages(spark, folder).where(F.col("player_ts").isNotNull())
+    in their partition (in offset order).
+
+    The player topic is decoded once into a table below the shared folder;
+    the blocked running maximum reads it in two branches.
+    """
+    players = materialize(
+        spark, decode_player_messages(spark, folder).where(F.col("player_ts").isNotNull())
+        .select("partition", "offset", "team", "player", "player_ts"), "late_players", "players")
     seen = running_max_before(players, ["partition"], "offset", "player_ts")
     lateness = whole_millis_between("player_ts", "seen_max")
     late = F.col("player_ts") < F.col("seen_max") - F.expr("INTERVAL 30 MINUTES")

@@ -70,3 +70,28 @@ def test_feed_jobs(spark):
         (team_file, 2, 2, NOW, later)]
     routed = ingest.ingest_feed_lines(spark, folder)
     assert routed.count() == 4
+
+
+def test_quarantine_reasons(spark):
+    from pitchcast.plans import messages
+    from pitchcast.sources.topics import RECORD_SCHEMA
+    stamp = '"@timestamp": "2027-01-01T12:00:00.000Z"'
+    # Made-up broker values, one per reason, plus one clean record of each topic.
+    team_values = ['{bad', '[{"Squadra": "X"}]',
+                   '{"message": "{", "tags": ["_jsonparsefailure"], ' + stamp + '}',
+                   '{"PG": 1, ' + stamp + '}', '{"Squadra": "X", "@timestamp": "n/d"}',
+                   '{"Squadra": "X", ' + stamp + '}']
+    player_values = ['{"Giocatore": "Giocatore", "Squadra": "X", ' + stamp + '}',
+                     '{"Squadra": "X", ' + stamp + '}',
+                     '{"Giocatore": "A", "Squadra": "X", "xG": NaN, ' + stamp + '}']
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/tables-{uuid.uuid4().hex}"
+    for name, topic, values in (("team_messages", "datiSquadre", team_values),
+                                ("player_messages", "datiGiocatori", player_values)):
+        rows = [(i, 0, NOW, 0, topic, None, v.encode()) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{folder}/{name}.parquet")
+    got = {(r.topic, r.offset): r.reason
+           for r in messages.quarantine_bad_messages(spark, folder).collect()}
+    assert got == {("datiSquadre", 0): "not_json", ("datiSquadre", 1): "not_json",
+                   ("datiSquadre", 2): "parse_failure", ("datiSquadre", 3): "no_team",
+                   ("datiSquadre", 4): "no_time", ("datiGiocatori", 0): "header_row",
+                   ("datiGiocatori", 1): "no_player"}
