@@ -48,11 +48,12 @@ def decode_player_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _field_outcomes(records: DataFrame, schema, fields: dict[str, str]) -> DataFrame:
     """Per record and field: (topic, field, outcome) with outcome one of
-    clean / bad_text / missing / overflow."""
-    j = decode.fields(schema)
+    clean / bad_text / missing / overflow. Each value is parsed once."""
+    names = [f.name for f in schema.fields]
+    texts = decode.text_fields(records, schema, ["topic"])
     items = []
     for name, kind in fields.items():
-        t = j[name]
+        t = F.col(f"_f{names.index(name)}")
         if kind == "int":
             matches, value = int_matches(t), t.try_cast("int")
         else:
@@ -62,7 +63,7 @@ def _field_outcomes(records: DataFrame, schema, fields: dict[str, str]) -> DataF
                    .when(value.isNull(), "overflow")
                    .otherwise("clean"))
         items.append(F.struct(F.lit(name).alias("field"), outcome.alias("outcome")))
-    return (records.select("topic", F.explode(F.array(*items)).alias("o"))
+    return (texts.select("topic", F.explode(F.array(*items)).alias("o"))
             .select("topic", "o.field", "o.outcome"))
 
 
