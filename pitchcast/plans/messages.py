@@ -173,10 +173,13 @@ def player_latest_stats(spark: SparkSession, folder: str) -> DataFrame:
     return latest_player_stats(decode_player_messages(spark, folder))
 
 
+_STAMP_SCHEMA = T.StructType([T.StructField("@timestamp", T.StringType())])
+
+
 def lag_rows(records: DataFrame) -> DataFrame:
     """``topic, timestamp, ingest_ts`` of topic records (batch or stream)."""
-    ingest = iso_timestamp(decode.fields(decode.TEAM_SCHEMA)["@timestamp"])
-    return records.select("topic", "timestamp", ingest.alias("ingest_ts"))
+    texts = decode.text_fields(records, _STAMP_SCHEMA, ["topic", "timestamp"])
+    return texts.select("topic", "timestamp", iso_timestamp("_f0").alias("ingest_ts"))
 
 
 def hourly_lag(lagged: DataFrame) -> DataFrame:
