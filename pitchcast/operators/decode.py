@@ -30,11 +30,6 @@ PLAYER_SCHEMA = T.StructType([
     T.StructField("@timestamp", T.StringType()),
 ])
 
-# Record envelope fields used by audits: a parse-failure marker and raw text.
-ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("tags", T.ArrayType(T.StringType())),
-])
-
 PARSE_FAILURE_TAG = "_jsonparsefailure"
 
 
@@ -49,11 +44,6 @@ def fields(schema: T.StructType, value: Column | str = "value") -> Column:
     return F.from_json(value_text(value), schema)
 
 
-def is_json_object(value: Column | str = "value") -> Column:
-    """True when the value parses as a JSON object (with the decoder's leniency)."""
-    return F.from_json(value_text(value), "map<string,string>").isNotNull()
-
-
 def text_fields(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the value parsed once into the all-text ``schema``
     as ``_f0``, ``_f1``, ... in field order.
