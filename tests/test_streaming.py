@@ -87,3 +87,27 @@ def test_ndjson_files_stream_into_json_files(spark, tmp_path_factory):
     got = [json.loads(r.value) for r in spark.read.json(base + "/out").collect()]
     assert sorted(g["Squadra"] for g in got) == ["North", "South"]
     assert all(g["type"] == "squadre" for g in got)
+
+
+def test_feature_stream_over_many_batches_stays_within_the_batch_join(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from pitchcast import catalog
+    from pitchcast.plans.features import features
+    base = _scratch(spark)
+    for name, sub in ((catalog.TEAM_MESSAGES, "teams"), (catalog.PLAYER_MESSAGES, "players")):
+        records = catalog.load(spark, small_dir, name, spread=False)
+        lo, hi = records.agg(F.min("offset"), F.max("offset")).first()
+        width = (hi - lo) // 4 + 1
+        for turn in range(4):
+            (records.where(F.floor((F.col("offset") - lo) / width) == turn).coalesce(1)
+             .write.parquet(f"{base}/{sub}/turn={turn}"))
+    streamed = stream_features(topic_stream(spark, base + "/teams", max_files_per_trigger=1),
+                               topic_stream(spark, base + "/players", max_files_per_trigger=1))
+    drain(streamed, base + "/checkpoint", base + "/out")
+    out = spark.read.parquet(base + "/out")
+    batch = features(spark, small_dir)
+    keys = ["team_offset", "player_offset"]
+    assert out.groupBy(*keys).count().where("count > 1").count() == 0
+    assert out.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+    assert out.count() >= 0.9 * batch.count()
