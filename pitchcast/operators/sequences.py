@@ -46,11 +46,13 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], values: list[
 
 
 def running_max_before(df: DataFrame, keys: list[str], order: str, value: str,
-                       block_size: int = 65_536, out: str = "seen_max") -> DataFrame:
+                       block_size: int = 1 << 20, out: str = "seen_max") -> DataFrame:
     """Largest ``value`` among rows strictly earlier in ``order`` (a long), per key.
 
     Blocks are ``order // block_size``; the running maximum inside a block is
-    combined with the maximum of all earlier blocks of the key. As above, the
+    combined with the maximum of all earlier blocks of the key. The default
+    block of about a million offsets keeps both levels near a million rows per
+    task even for a single partition of 10^12 records. As above, the
     block maxima come from the windowed rows, so the input is shuffled once.
     """
     b = df.withColumn(_BLOCK, F.floor(F.col(order) / F.lit(block_size)))
