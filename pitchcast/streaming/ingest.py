@@ -10,11 +10,12 @@ file twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchcast.operators.ingest import routed_messages
 from pitchcast.session import run_dir
-from pitchcast.streaming.runner import drain
+from pitchcast.sources.topics import published_messages
 
 LINE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -35,13 +36,24 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 
 
 def ingest_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
-    """Route every line that has arrived and append the messages to ``output``."""
-    drain(routed_messages(lines), checkpoint, output)
+    """Route every line that has arrived and publish the messages to ``output``:
+    unkeyed records in one sub-folder per topic, as the batch ingest stores
+    them. The file sink commits each micro-batch exactly once."""
+    records = (routed_messages(lines)
+               .withColumn("value", F.col("value").cast("binary"))
+               .withColumn("key", F.lit(None).cast("binary")))
+    query = (records.writeStream.outputMode("append").format("parquet")
+             .option("path", output).option("checkpointLocation", checkpoint)
+             .partitionBy("topic").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the feed table as a stream; the routed messages once drained."""
+    """Follow the feed table as a stream; the published messages once drained."""
     base = run_dir(spark, "ingest_stream")
-    ingest_stream(line_stream(spark, folder, "feed_lines.parquet"), base + "/messages",
+    ingest_stream(line_stream(spark, folder, "feed_lines.parquet"), base + "/topics",
                   base + "/checkpoint")
-    return spark.read.parquet(base + "/messages")
+    return published_messages(spark, base + "/topics").select(
+        "source_file", "line_no", "read_at", "topic", "value")

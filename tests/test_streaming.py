@@ -67,7 +67,9 @@ def test_ingest_stream_equals_batch(spark):
         spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(
             base + "/lines")
         ingest_stream(line_stream(spark, base + "/lines"), base + "/out", base + "/checkpoint")
-    streamed = sorted(spark.read.parquet(base + "/out").collect())
+    from pitchcast.sources.topics import published_messages
+    streamed = sorted(published_messages(spark, base + "/out").select(
+        "source_file", "line_no", "read_at", "topic", "value").collect())
     batch = sorted(routed_messages(spark.createDataFrame(
         [r for rows in files for r in rows], LINE_SCHEMA)).collect())
     assert streamed == batch and len(streamed) == 2
