@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 def drain(stream: DataFrame, checkpoint: str, path: str | None = None,
           output_mode: str = "append", fmt: str = "parquet",
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
-          query_name: str | None = None, timeout_s: float | None = None) -> None:
-    """Process everything available now, then stop.
+          query_name: str | None = None, timeout_s: float | None = None):
+    """Process everything available now, then stop; returns the finished query,
+    whose progress reports (rows read, state kept) stay readable.
 
     Progress (and join or aggregation state) lives in ``checkpoint``: running
     again on the same checkpoint resumes where the last run stopped, a fresh
@@ -32,3 +33,4 @@ def drain(stream: DataFrame, checkpoint: str, path: str | None = None,
         raise TimeoutError(f"streaming query did not drain within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
+    return query

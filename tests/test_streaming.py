@@ -113,3 +113,14 @@ def test_feature_stream_over_many_batches_stays_within_the_batch_join(spark, sma
     assert out.groupBy(*keys).count().where("count > 1").count() == 0
     assert out.select(*keys).exceptAll(batch.select(*keys)).count() == 0
     assert out.count() >= 0.9 * batch.count()
+
+
+def test_join_state_is_evicted_behind_the_watermark(spark, small_dir):
+    from pitchcast.streaming.features import table_streams
+    base = _scratch(spark)
+    query = drain(stream_features(*table_streams(spark, small_dir)), base + "/checkpoint",
+                  base + "/out")
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    kept = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+    # Only rows within 30 minutes of the latest ingest times stay in the join state.
+    assert read > 0 and kept < 0.2 * read
