@@ -37,3 +37,18 @@ def load(spark: SparkSession, folder: str, name: str, spread: bool | None = None
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream over table ``name`` should look: ``(path, file_glob)``.
+
+    A table stored as one file is followed by watching ``folder`` for that file
+    name (a file stream needs a folder); a table stored as a folder of part
+    files is followed as that folder.
+    """
+    path = table_path(folder, name)
+    files = spark.read.parquet(path).inputFiles()
+    as_one_file = all(f.rstrip("/").endswith("/" + name + ".parquet") for f in files)
+    if as_one_file:
+        return folder, f"{name}.parquet"
+    return path, None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchcast import catalog
 from pitchcast.operators import decode
 from pitchcast.operators.features import FEATURE_COLUMNS, join_features
 from pitchcast.session import run_dir
@@ -38,8 +39,11 @@ def stream_features(team_records: DataFrame, player_records: DataFrame,
     return join_features(teams, players)
 
 
-def table_streams(spark: SparkSession, folder: str):
-    return topic_streams(spark, folder, "team_messages.parquet", "player_messages.parquet")
+def table_streams(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Club and player record streams over the two topic tables in ``folder``."""
+    team_path, team_glob = catalog.stream_location(spark, folder, catalog.TEAM_MESSAGES)
+    player_path, player_glob = catalog.stream_location(spark, folder, catalog.PLAYER_MESSAGES)
+    return topic_stream(spark, team_path, team_glob), topic_stream(spark, player_path, player_glob)
 
 
 def team_player_features_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchcast import catalog
 from pitchcast.operators.ingest import routed_messages
 from pitchcast.session import run_dir
 from pitchcast.sources.topics import published_messages
@@ -53,7 +54,7 @@ def ingest_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
 def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the feed table as a stream; the published messages once drained."""
     base = run_dir(spark, "ingest_stream")
-    ingest_stream(line_stream(spark, folder, "feed_lines.parquet"), base + "/topics",
-                  base + "/checkpoint")
+    path, glob = catalog.stream_location(spark, folder, catalog.FEED_LINES)
+    ingest_stream(line_stream(spark, path, glob), base + "/topics", base + "/checkpoint")
     return published_messages(spark, base + "/topics").select(
         "source_file", "line_no", "read_at", "topic", "value")

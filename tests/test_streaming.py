@@ -124,3 +124,17 @@ def test_join_state_is_evicted_behind_the_watermark(spark, small_dir):
     kept = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
     # Only rows within 30 minutes of the latest ingest times stay in the join state.
     assert read > 0 and kept < 0.2 * read
+
+
+def test_streams_follow_tables_stored_as_folders(spark, small_dir):
+    from pitchcast import catalog
+    from pitchcast.plans.features import features
+    from pitchcast.streaming.features import team_player_features_stream
+    folder = _scratch(spark)
+    for name in (catalog.TEAM_MESSAGES, catalog.PLAYER_MESSAGES):
+        catalog.load(spark, small_dir, name, spread=False).repartition(3).write.parquet(
+            catalog.table_path(folder, name))
+    assert catalog.stream_location(spark, small_dir, catalog.TEAM_MESSAGES)[1] is not None
+    assert catalog.stream_location(spark, folder, catalog.TEAM_MESSAGES)[1] is None
+    streamed = team_player_features_stream(spark, folder)
+    assert sorted(streamed.collect()) == sorted(features(spark, small_dir).collect())
