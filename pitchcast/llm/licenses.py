@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pitchcast.llm.tables import DOCUMENTS, read_table, texts
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What separates words: all of ASCII but digits and small letters.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # The opening sentences by which these licences are usually declared.
 NOTICES = {
@@ -49,7 +50,7 @@ LEAST_COVER = 0.75
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
 
 
 def _grams(words: Column) -> Column:
@@ -88,16 +89,20 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = texts(docs, id_col, text_col).toDF("doc_id", "text").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
     # Before its grams, each document has one row of its own, whose notice is "".
-    grams = words.select("doc_id", "text_hash", "words", F.posexplode(
-        F.concat(F.array(F.lit(None).cast("long")), _grams(F.col("words")))).alias("at", "gram"))
+    row = "array<struct<gram: bigint, n_words: int, places: array<struct<start: int, label: string>>>>"
+    of_words = F.col("words")
+    document = F.array(F.struct(F.lit(None), F.size(of_words), _phrase_places(of_words))).cast(row)
+    others = F.transform(_grams(of_words), lambda g: F.struct(g, F.lit(None), F.lit(None))).cast(row)
+    grams = words.select("doc_id", "text_hash", F.posexplode(F.concat(document, others)).alias(
+        "at", "row")).select("doc_id", "text_hash", "at", "row.*")
     known = F.broadcast(_notice_grams(docs.sparkSession))  # its size is that of the notices above
     matched = grams.join(known, F.col("gram") == F.col("notice_gram"), "left").where(
         F.col("notice").isNotNull() | (F.col("at") == 0))
     votes = matched.groupBy(
         "doc_id", "text_hash", F.coalesce("notice", F.lit("")).alias("notice"),
         (F.col("at") - F.col("notice_at")).alias("diagonal")).agg(
-            F.count("*").alias("copies"), F.max(F.size("words")).alias("n_words"),
-            F.first(F.when(F.col("at") == 0, _phrase_places(F.col("words")))).alias("places"),
+            F.count("*").alias("copies"), F.max("n_words").alias("n_words"),
+            F.first("places").alias("places"),
             F.max("notice_size").alias("notice_size"),
             (F.min("at") - 1).alias("first"), (F.max("at") + GRAM - 2).alias("last"),
             F.collect_set("notice_at").alias("covered"))
