@@ -6,10 +6,11 @@ three smallest elements, in the order in which they stand in the text, form one
 texts are likely to share a sketch if they contain the same elements in the same order, which
 is what few edits leave behind.
 
-Texts that share a sketch are not compared in all pairs. In every group, the first and the
-last text of two random orders are its hubs, and each text is compared with these four. The
-orders differ from sketch to sketch, so similar texts, which share most of their groups, are
-connected in many ways.
+Texts that share a sketch are not compared in all pairs. In every group, the first and the last
+text of a random order are its hubs, and each text is compared with these two. The first round
+uses one order for all sketches, so even a text in a huge class has few hubs. The second round
+looks only at texts whose hub is not in their class yet, and takes other orders for each sketch.
+Similar texts share most of their groups, so they are connected in many ways.
 
 A comparison aligns two texts: it finds the longest sequence of elements that both contain in
 the same order. Shared elements only count within a band around the diagonal, as wide as the
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.llm import wordhash
@@ -97,19 +98,24 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return aligned / (len(a) + len(b) - aligned)
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs of a hub and another text of one of its groups."""
-    grouped = distinct.select("id", F.posexplode("sketches").alias("sketch", "value"))
-    orders = [F.struct(F.xxhash64("id", "sketch", F.lit(i)), "id") for i in range(2)]
+def _candidates(grouped: DataFrame, orders: list[Column]) -> DataFrame:
+    """Pairs of a text and a hub of one of its groups that are in different classes so far.
+
+    ``grouped`` has a row per text and sketch; the hubs are the ends of ``orders``.
+    """
+    ranked = [F.struct(order, "id", "class") for order in orders]
     hubs = grouped.groupBy("sketch", "value").agg(
-        F.array(*(end(order)["id"] for order in orders for end in (F.min, F.max))).alias("hubs"))
-    hubs = hubs.where("hubs[0] != hubs[1]").select(
-        "sketch", "value", F.explode(F.array_distinct("hubs")).alias("hub"))
-    return grouped.join(hubs, ["sketch", "value"]).where("id != hub").select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+        F.array_distinct(F.array(*(end(r) for r in ranked for end in (F.min, F.max)))).alias("hubs"),
+        F.min("class").alias("least"), F.max("class").alias("most"))
+    hubs = hubs.where("least != most").select("sketch", "value", F.explode("hubs").alias("hub"))
+    pairs = grouped.join(hubs, ["sketch", "value"]).where(F.col("class") != F.col("hub.class"))
+    return pairs.select(F.least("id", "hub.id").alias("a"),
+                        F.greatest("id", "hub.id").alias("b")).distinct()
+
 
+def _aligned(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs that are similar enough; ``parts`` holds the texts' elements."""
 
-def _aligned(pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) >= SIMILARITY
@@ -117,7 +123,8 @@ def _aligned(pairs: DataFrame) -> DataFrame:
             yield batch.loc[np.array(alike, bool), ["a", "b"]]
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.mapInPandas(compare, f"a {kind}, b {kind}")
+    told = pairs.join(parts.toDF("b", "elements_b"), "b").join(parts.toDF("a", "elements_a"), "a")
+    return told.mapInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
@@ -140,12 +147,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
         sketch("text").alias("sketches")))
     distinct = settled(sketched.groupBy(*_TEXT).agg(
         F.min(F.struct("id", "sketches")).alias("first")).select(*_TEXT, "first.*"))
-    pairs = settled(_candidates(distinct))
+    grouped = distinct.select("id", F.col("id").alias("class"),
+                              F.posexplode("sketches").alias("sketch", "value"))
+    pairs = settled(_candidates(grouped, [F.xxhash64("id")]))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     parts = settled(known.join(needed, "id", "left_semi").select("id", told("text").alias("elements")))
-    compared = _aligned(
-        pairs.join(parts.toDF("b", "elements_b"), "b").join(parts.toDF("a", "elements_a"), "a"))
-    classes = connected_components(compared)
+    links = settled(_aligned(pairs, parts))
+    classes = connected_components(links)
+    grouped = grouped.join(needed, "id", "left_semi").join(classes, "id", "left").withColumn(
+        "class", F.coalesce("component", "class"))
+    others = [F.xxhash64("id", "sketch", F.lit(i)) for i in range(2)]
+    links = links.unionByName(_aligned(_candidates(grouped, others), parts))
+    classes = connected_components(links)
     named = distinct.join(classes, "id", "left").select(
         *_TEXT, F.coalesce("component", "id").alias("class_id"))
     return sketched.select("id", *_TEXT).join(named, _TEXT).select(
