@@ -123,7 +123,8 @@ def train(labelled: DataFrame, text_col: str, label_col: str) -> np.ndarray:
     rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                            F.col(label_col).cast("double").alias("label"))
     one = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
-    return np.frombuffer(one.mapInPandas(follow, "weights binary").first()["weights"], "<f4")
+    learnt = one.mapInPandas(follow, "weights binary").first()
+    return np.frombuffer(learnt["weights"], "<f4") if learnt else np.zeros(_WEIGHTS + 1, "<f4")
 
 
 def score(spark: SparkSession, weights: np.ndarray, text: Column) -> Column:

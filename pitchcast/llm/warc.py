@@ -144,7 +144,8 @@ class ArchiveReader(DataSourceReader):
         if partition is None:
             return
         store, root = _store(self.path)
-        with store.open_input_stream(f"{root}/{partition.path}", buffer_size=1 << 20) as file:
+        with store.open_input_stream(f"{root}/{partition.path}", compression=None,
+                                     buffer_size=1 << 20) as file:
             yield from read_records(file, self.wanted, self.with_payload)
 
 
@@ -161,7 +162,8 @@ class ArchiveWriter(DataSourceWriter):
         store, root = _store(self.path)
         store.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
-        with store.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as file:
+        with store.open_output_stream(f"{root}/{name}", compression=None,
+                                     buffer_size=1 << 20) as file:
             for row in rows:
                 file.write(record_bytes(row))
         return Written(name)
