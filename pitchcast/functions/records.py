@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,variant>"
 BOM = "\ufeff"
+END_MARK = "#end"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,16 +24,22 @@ def empty_record() -> Column:
 
 
 def strict_object(text: Column | str) -> Column:
-    """Parse text that is exactly one JSON object (NaN and trailing text are
-    rejected) into a record; anything else gives null."""
-    t = _col(text)
-    parsed = F.try_parse_json(t).try_cast(RECORD_TYPE)
-    return F.when(F.rtrim(t).endswith(F.lit("}")), parsed)
+    """Parse text that is exactly one JSON object, white space around it aside, into a
+    record; anything else, ``NaN`` and repeated keys included, gives null.
+
+    The text is parsed as the first element of an array that ends with a mark, so text
+    after the object either breaks the array or makes it longer.
+    """
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{END_MARK}"]'))
+    parsed = F.try_parse_json(wrapped).try_cast("array<variant>")
+    return F.transform(F.array(parsed), lambda a: F.when(
+        (F.size(a) == 2) & (F.try_variant_get(F.get(a, F.lit(1)), "$", "string") == END_MARK),
+        F.get(a, F.lit(0)).try_cast(RECORD_TYPE)))[0]
 
 
 def without_bom(text: Column | str) -> Column:
     t = _col(text)
-    return F.when(t.startswith(F.lit(BOM)), F.substring(t, 2, 1 << 30)).otherwise(t)
+    return F.when(t.startswith(F.lit(BOM)), t.substr(F.lit(2), F.length(t))).otherwise(t)
 
 
 def text_value(value: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchcast.functions.coercion import guarded_float, guarded_int, iso_timestamp
+from pitchcast.functions.records import END_MARK
 
 TEAM_SCHEMA = T.StructType([
     T.StructField("Squadra", T.StringType()),
@@ -40,8 +41,15 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 def fields(schema: T.StructType, value: Column | str = "value") -> Column:
-    """Parse a record value into the given all-text struct."""
-    return F.from_json(value_text(value), schema)
+    """Parse a record value into the given all-text struct; null unless it is one JSON object.
+
+    As with feed lines, the value is parsed in an array before a mark, here a record of a
+    club of that name, so text after the object does not go unnoticed.
+    """
+    wrapped = F.concat(F.lit("["), value_text(value), F.lit(f',{{"Squadra":"{END_MARK}"}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(schema))
+    return F.transform(F.array(parsed), lambda a: F.when(
+        (F.size(a) == 2) & (F.get(a, F.lit(1))["Squadra"] == END_MARK), F.get(a, F.lit(0))))[0]
 
 
 def text_fields(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:

@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchcast.operators.medians import MAX_GROUP_VALUES, approx_medians, exact_medians
+from pitchcast.operators.medians import approx_medians, exact_medians
 
 LEADERBOARD_COLUMNS = ["rank", "player", "is_other", "median_predicted", "median_actual"]
 
 
 def group_medians(rows: DataFrame, key: str, predicted: str, actual: str,
-                  exact: bool = True, largest_group: int | None = None) -> DataFrame:
+                  exact: bool = True) -> DataFrame:
     """Per group: ``median_predicted`` and ``median_actual`` (nulls ignored)."""
     values = {"median_predicted": predicted, "median_actual": actual}
     if exact:
-        return exact_medians(rows, [key], values, largest_group=largest_group)
+        return exact_medians(rows, [key], values)
     return approx_medians(rows, [key], values)
 
 
@@ -50,8 +50,7 @@ def leaderboard(rows: DataFrame, key: str, predicted: str, actual: str, k: int =
     """Top ``k`` groups of ``key`` by median, plus an "Other" row.
 
     Input rows need a non-null ``predicted``; rows with a null ``key`` are left
-    out. A row count bounds the size of every group and of the rest; only an
-    input above the plain-aggregation bound also counts rows per group. The group medians are computed once; their top
+    out. The group medians are computed once; their top
     ``k`` (a bounded report of ``k`` rows, taken with ``TakeOrderedAndProject``)
     come back to the driver, and the "Other" row is the median over the rows
     whose name is not among those ``k``.
@@ -59,18 +58,8 @@ def leaderboard(rows: DataFrame, key: str, predicted: str, actual: str, k: int =
     spark = rows.sparkSession
     used = rows.where(F.col(key).isNotNull() & F.col(predicted).isNotNull()).select(
         F.col(key), F.col(predicted), F.col(actual))
-    total = used.count()
-    if total <= MAX_GROUP_VALUES:
-        # Every group, and the rest, is no larger than the whole input.
-        medians = group_medians(used, key, predicted, actual, exact, largest_group=total)
-        top = medians.orderBy(*_ranking(rank_by, key)).limit(k).collect()
-        rest_size = total
-    else:
-        sizes = used.groupBy(key).count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        medians = group_medians(used, key, predicted, actual, exact, largest_group=largest)
-        top = (medians.join(sizes, key).orderBy(*_ranking(rank_by, key)).limit(k).collect())
-        rest_size = total - sum(r["count"] for r in top)
+    medians = group_medians(used, key, predicted, actual, exact)
+    top = medians.orderBy(*_ranking(rank_by, key)).limit(k).collect()
     names = [r[key] for r in top]
     ranked = spark.createDataFrame(
         [(i + 1, r[key], False, _float(r["median_predicted"]), _float(r["median_actual"]))
@@ -78,7 +67,7 @@ def leaderboard(rows: DataFrame, key: str, predicted: str, actual: str, k: int =
     rest = used.where(~F.col(key).isin(names)) if names else used
     other_values = {"median_predicted": predicted, "median_actual": actual}
     if exact:
-        other = exact_medians(rest, [], other_values, largest_group=rest_size)
+        other = exact_medians(rest, [], other_values)
     else:
         other = approx_medians(rest, [], other_values).where(F.col("median_predicted").isNotNull())
     other_row = other.select(

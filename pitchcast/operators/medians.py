@@ -18,12 +18,9 @@ instead selects order statistics after a range-partitioned sort:
    group; AQE broadcasts it when its measured size allows, else it is a
    balanced shuffle join on a unique long key.
 
-Both uses of the sorted data read the same (reused) shuffle, so positions agree.
+The sorted rows are stored in the shared checkpoint folder, so both of their readers see the
+same positions, also after an executor is lost.
 The median of an even count is the mean of the two middle values.
-
-This pipeline has a fixed cost of a few small stages. A first count of values
-per group decides: when every group is small enough for one task to hold, a
-single map-side-combined ``median`` aggregation gives the same values for less.
 """
 
 from __future__ import annotations
@@ -46,15 +43,8 @@ def _long_values(df: DataFrame, keys: list[str], values: dict[str, str]) -> Data
             .where(F.col(_V).isNotNull()))
 
 
-# Largest group (values of one metric) the plain aggregation may hold in one
-# task; beyond it the range-partitioned selection is used.
-MAX_GROUP_VALUES = 1_000_000
-
-
 def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
-                  counts: dict[str, str] | None = None,
-                  max_group_values: int | None = None,
-                  largest_group: int | None = None) -> DataFrame:
+                  counts: dict[str, str] | None = None) -> DataFrame:
     """Exact median of each value column per group of ``keys``, nulls ignored.
 
     ``values`` maps output column name to input column. ``counts`` optionally
@@ -62,26 +52,8 @@ def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
     the number of non-null values behind that median. Only groups with at least
     one non-null value appear; a column with no value in a group is null. With
     ``keys=[]`` the result is one global row (or none for empty input).
-
-    A first, map-side-combined count finds the largest group. When no group
-    exceeds ``max_group_values``, one ``median`` aggregation (which holds a
-    group's values in its buffer) is cheapest; otherwise, or for a global
-    median over many rows, the range-partitioned selection below is used.
-    A caller that already knows an upper bound on the largest group's size
-    passes it as ``largest_group`` and saves that count.
     """
-    names = list(values)
-    if max_group_values is None:
-        max_group_values = MAX_GROUP_VALUES
-    long = _long_values(df, keys, values)
-    biggest = largest_group
-    if biggest is None:
-        biggest = long.groupBy(*keys, _M).count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest <= max_group_values:
-        per_metric = long.groupBy(*keys, _M).agg(F.median(_V).alias("_median"),
-                                                 F.count(F.lit(1)).alias("_total"))
-        return _pivot(per_metric, keys, names, counts)
-    return _ranked_medians(long, keys, names, counts)
+    return _ranked_medians(_long_values(df, keys, values), keys, list(values), counts)
 
 
 def _pivot(per_metric: DataFrame, keys: list[str], names: list[str],
@@ -103,16 +75,12 @@ def _pivot(per_metric: DataFrame, keys: list[str], names: list[str],
 def _ranked_medians(long: DataFrame, keys: list[str], names: list[str],
                     counts: dict[str, str] | None) -> DataFrame:
     """Medians by rank selection after a range-partitioned sort (steps 1-4 above)."""
-    spark = long.sparkSession
     order = [*keys, _M, _V]
     ranged = (long.repartitionByRange(*[F.col(c) for c in order])
               .sortWithinPartitions(*order)
               .withColumn(_POS, F.monotonically_increasing_id()))
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Without exchange reuse the two readers below could sample different
-        # range bounds; pin the layout in the shared folder instead.
-        ensure_checkpoint_dir(spark)
-        ranged = ranged.checkpoint()
+    ensure_checkpoint_dir(long.sparkSession)
+    ranged = ranged.checkpoint()
 
     pieces = (ranged.groupBy(*keys, _M, F.shiftright(F.col(_POS), _POSITION_BITS).alias(_PART))
               .agg(F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first")))

@@ -69,10 +69,23 @@ class FittedModel:
                 + F.lit(self.weight_rate) * r.cast("double"))
 
 
+def exclusion_reason(target: Target, played: str = "played") -> Column:
+    """Why a row cannot be fitted, null if it can: an input that is missing, or is no finite
+    number, or no matches played."""
+
+    def missing(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
+
+    return (F.when(missing(played), "missing_played")
+            .when(missing(target.actual), "missing_actual")
+            .when(missing(target.expected), "missing_expected")
+            .when(F.col(played) <= 0, "zero_played"))
+
+
 def usable(target: Target, played: str = "played") -> Column:
-    """Rows a target can be fitted on: inputs present and matches played > 0."""
-    return (F.col(target.actual).isNotNull() & F.col(target.expected).isNotNull()
-            & F.col(played).isNotNull() & (F.col(played) > 0))
+    """Rows a target can be fitted on: those without a reason for exclusion."""
+    return exclusion_reason(target, played).isNull()
 
 
 def training_rows(features: DataFrame, target: Target, played: str = "played") -> DataFrame:
@@ -156,6 +169,7 @@ def save(model: FittedModel, path: str) -> None:
     model.pipeline.write().overwrite().save(path)
 
 
-def load(path: str, target: Target) -> FittedModel:
-    """Restore a stored pipeline for ``target``."""
-    return FittedModel(target, PipelineModel.load(path))
+def load(path: str, target: Target, spark: SparkSession | None = None) -> FittedModel:
+    """Restore a stored pipeline for ``target``, in ``spark`` if given."""
+    reader = PipelineModel.read()
+    return FittedModel(target, (reader.session(spark) if spark else reader).load(path))

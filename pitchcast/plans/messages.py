@@ -79,27 +79,22 @@ def coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
           for o in ("clean", "bad_text", "missing", "overflow")])
 
 
-_CORRUPT = "_corrupt_record"
 
 
 def _quarantine_reasons(records: DataFrame, player: bool) -> DataFrame:
     """Each record's first disqualifying reason, from a single parse of its value.
 
-    The parse keeps a corrupt-record column, which is set exactly when the
-    value is not a JSON object; ``tags`` is read as raw JSON text and then as
-    a (short) list.
+    The parse gives null exactly when the value is not a JSON object; ``tags`` is
+    read as raw JSON text and then as a (short) list.
     """
     names = ["Squadra", "@timestamp", "tags"] + (["Giocatore"] if player else [])
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(decode.value_text(), schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = decode.fields(T.StructType([T.StructField(n, T.StringType()) for n in names]))
     j = F.col("_j")
     staged = records.select("topic", "partition", "offset", "value",
                             F.explode(F.array(parsed)).alias("_j"))
-    is_object = j.isNotNull() & j[_CORRUPT].isNull()
     tags = F.from_json(j["tags"], "array<string>")
     failed = F.coalesce(F.array_contains(tags, decode.PARSE_FAILURE_TAG), F.lit(False))
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")
+    reason = (F.when(j.isNull(), "not_json")
               .when(failed, "parse_failure")
               .when(j["Squadra"].isNull(), "no_team")
               .when(iso_timestamp(j["@timestamp"]).isNull(), "no_time"))

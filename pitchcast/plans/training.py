@@ -13,7 +13,7 @@ from pitchcast.plans import sql_fragments as sq
 from pitchcast.plans.features import features
 from pitchcast.plans.messages import (decode_player_messages, decode_team_messages,
                                       latest_player_stats, latest_team_played)
-from pitchcast.session import run_dir
+from pitchcast.session import run_dir, shared_dir
 from pitchcast.sources.feature_dump import english_features, parse_dump_lines
 
 
@@ -47,12 +47,8 @@ def training_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     rows = dump_features(spark, folder)
     parts = []
     for t in TARGETS:
-        reason = (F.when(F.col("played").isNull(), "missing_played")
-                  .when(F.col(t.actual).isNull(), "missing_actual")
-                  .when(F.col(t.expected).isNull(), "missing_expected")
-                  .when(F.col("played") <= 0, "zero_played"))
         parts.append(rows.select("file_name", "line_no", F.lit(t.name).alias("target"),
-                                 reason.alias("reason")))
+                                 models.exclusion_reason(t).alias("reason")))
     return parts[0].unionByName(parts[1]).where(F.col("reason").isNotNull())
 
 
@@ -60,11 +56,20 @@ def fit_models(rows: DataFrame) -> list[models.FittedModel]:
     return models.fit_all(rows, TARGETS)
 
 
-def train_season_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the goal and assist models on the dump, save them, report the fit."""
+def season_models_dir(spark: SparkSession) -> str:
+    """Where training leaves the season models, for serving to load them."""
+    return f"{shared_dir(spark)}/pitchcast/season_models"
+
+
+def train_season_models(spark: SparkSession, folder: str,
+                        models_dir: str | None = None) -> DataFrame:
+    """Fit the goal and assist models on the dump, save them, report the fit.
+
+    The models replace those in ``models_dir``, by default ``season_models_dir``.
+    """
     rows = dump_features(spark, folder).select("played", "goals", "assists", "xg", "xag")
     fitted = fit_models(rows)
-    base = run_dir(spark, "models")
+    base = models_dir or season_models_dir(spark)
     for m in fitted:
         models.save(m, f"{base}/{m.target.name}")
     return models.summarise(spark, rows, fitted)
@@ -96,7 +101,7 @@ def reloaded_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     for m in fit_models(rows):
         models.save(m, f"{base}/{m.target.name}")
     fresh = spark.newSession()
-    loaded = [models.load(f"{base}/{t.name}", t) for t in TARGETS]
+    loaded = [models.load(f"{base}/{t.name}", t, fresh) for t in TARGETS]
     return _scores(score_rows(dump_features(fresh, folder), loaded))
 
 

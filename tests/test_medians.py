@@ -7,6 +7,8 @@ import statistics
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from pitchcast.operators.leaderboard import leaderboard
 from pitchcast.operators.medians import approx_medians, exact_medians
 
@@ -16,13 +18,11 @@ from pitchcast.operators.medians import approx_medians, exact_medians
                           st.one_of(st.none(), st.integers(-50, 50).map(float)),
                           st.one_of(st.none(), st.floats(-1e6, 1e6))),
                 min_size=1, max_size=200),
-       st.integers(1, 9), st.sampled_from([0, 1_000_000]))
-def test_exact_medians_match_brute_force(spark, rows, parts, bound):
-    """Both the rank-selection path (bound 0) and the plain aggregation."""
+       st.integers(1, 9))
+def test_exact_medians_match_brute_force(spark, rows, parts):
     df = spark.createDataFrame(rows, "g string, a double, b double").repartition(parts)
     got = {r.g: (r.ma, r.mb, r.na) for r in
-           exact_medians(df, ["g"], {"ma": "a", "mb": "b"}, counts={"na": "ma"},
-                         max_group_values=bound).collect()}
+           exact_medians(df, ["g"], {"ma": "a", "mb": "b"}, counts={"na": "ma"}).collect()}
     groups = {g for g, a, b in rows if a is not None or b is not None}
     assert set(got) == groups
     for g in groups:
@@ -36,19 +36,17 @@ def test_exact_medians_match_brute_force(spark, rows, parts, bound):
 
 def test_global_median_and_empty_input(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 4, 2]], "v double")
-    for bound in (0, 1_000_000):
-        assert exact_medians(df, [], {"m": "v"}, max_group_values=bound).first().m == 3.0
-        assert exact_medians(df.where("v > 10"), [], {"m": "v"},
-                             max_group_values=bound).count() == 0
+    assert exact_medians(df, [], {"m": "v"}).first().m == 3.0
+    assert exact_medians(df.where("v > 10"), [], {"m": "v"}).count() == 0
 
 
-def test_both_paths_agree_bit_for_bit(spark):
+def test_equals_the_built_in_median_bit_for_bit(spark):
     import random
     random.seed(11)
     rows = [(random.choice("abc"), random.random() * 100) for _ in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    ranked = {r.g: r.m for r in exact_medians(df, ["g"], {"m": "v"}, max_group_values=0).collect()}
-    plain = {r.g: r.m for r in exact_medians(df, ["g"], {"m": "v"}).collect()}
+    ranked = {r.g: r.m for r in exact_medians(df, ["g"], {"m": "v"}).collect()}
+    plain = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     assert ranked == plain
 
 
@@ -83,15 +81,3 @@ def test_approx_median_is_an_element_near_the_middle(spark):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
     m = approx_medians(df, ["g"], {"m": "v"}).first().m
     assert values[int(0.49 * 1001) - 1] <= m <= values[int(0.51 * 1001)]
-
-
-def test_leaderboard_skew_safe_path_gives_the_same_board(spark, monkeypatch):
-    from pitchcast.operators import leaderboard as board_module
-    from pitchcast.operators import medians as medians_module
-    plain = sorted(map(tuple, leaderboard(_docs(spark), "name", "pred", "actual", k=2).collect()),
-                   key=str)
-    monkeypatch.setattr(board_module, "MAX_GROUP_VALUES", 0)
-    monkeypatch.setattr(medians_module, "MAX_GROUP_VALUES", 0)
-    ranked = sorted(map(tuple, leaderboard(_docs(spark), "name", "pred", "actual", k=2).collect()),
-                    key=str)
-    assert ranked == plain

@@ -98,7 +98,7 @@ def test_feature_stream_over_many_batches_stays_within_the_batch_join(spark, sma
     from pitchcast.plans.features import features
     base = _scratch(spark)
     for name, sub in ((catalog.TEAM_MESSAGES, "teams"), (catalog.PLAYER_MESSAGES, "players")):
-        records = catalog.load(spark, small_dir, name, spread=False)
+        records = catalog.load(spark, small_dir, name)
         lo, hi = records.agg(F.min("offset"), F.max("offset")).first()
         width = (hi - lo) // 4 + 1
         for turn in range(4):
@@ -132,7 +132,7 @@ def test_streams_follow_tables_stored_as_folders(spark, small_dir):
     from pitchcast.streaming.features import team_player_features_stream
     folder = _scratch(spark)
     for name in (catalog.TEAM_MESSAGES, catalog.PLAYER_MESSAGES):
-        catalog.load(spark, small_dir, name, spread=False).repartition(3).write.parquet(
+        catalog.load(spark, small_dir, name).repartition(3).write.parquet(
             catalog.table_path(folder, name))
     assert catalog.stream_location(spark, small_dir, catalog.TEAM_MESSAGES)[1] is not None
     assert catalog.stream_location(spark, folder, catalog.TEAM_MESSAGES)[1] is None
