@@ -1,10 +1,6 @@
-"""Records sent more than once with identical bytes, found without moving every payload.
+"""Records sent more than once with identical bytes, found by one aggregation per topic.
 
-Grouping by the full value would shuffle every record's bytes. Instead each
-record is first reduced to ``(topic, xxhash64(value))`` and counted; that
-aggregate is combined map-side and carries no payload. Only records whose hash
-occurs more than once (replays, plus the rare collision) are then grouped by
-their exact bytes, so the final answer compares values exactly.
+Copies are combined before the shuffle, so a payload moves once per task that holds it.
 """
 
 from __future__ import annotations
@@ -12,42 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_value_hash"
-
-
-def _hashed(records: DataFrame) -> DataFrame:
-    return records.withColumn(_HASH, F.xxhash64("value"))
-
-
-def repeated_hashes(records: DataFrame) -> DataFrame:
-    """``(topic, hash)`` of values seen more than once."""
-    return (_hashed(records).groupBy("topic", _HASH).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select("topic", _HASH))
-
-
-def candidates(records: DataFrame) -> DataFrame:
-    """Records whose value hash repeats within their topic (with the hash)."""
-    return _hashed(records).join(repeated_hashes(records), ["topic", _HASH], "left_semi")
-
-
-def singles(records: DataFrame) -> DataFrame:
-    """Records whose value hash occurs once in their topic: certainly no copies."""
-    return _hashed(records).join(repeated_hashes(records), ["topic", _HASH],
-                                 "left_anti").drop(_HASH)
-
 
 def copy_groups(records: DataFrame, aggs: list) -> DataFrame:
     """Aggregates per (topic, value) over values that occur more than once."""
-    return (candidates(records).groupBy("topic", _HASH, "value")
-            .agg(F.count(F.lit(1)).alias("copies"), *aggs)
-            .where(F.col("copies") > 1).drop(_HASH))
+    return (records.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"), *aggs)
+            .where(F.col("copies") > 1))
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    """Per topic and identical value, only the record with the smallest
-    (partition, offset); records without copies pass through unshuffled."""
-    firsts = (candidates(records).groupBy("topic", _HASH, "value")
-              .agg(F.min(F.struct("partition", "offset")).alias("_k"))
-              .select("topic", "value", F.col("_k.partition").alias("partition"),
-                      F.col("_k.offset").alias("offset")))
-    return singles(records).select("topic", "value", "partition", "offset").unionByName(firsts)
+    """Per topic and identical value, only the record with the smallest (partition, offset)."""
+    return (records.groupBy("topic", "value")
+            .agg(F.min(F.struct("partition", "offset")).alias("first"))
+            .select("topic", "value", "first.partition", "first.offset"))

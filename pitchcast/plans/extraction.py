@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchcast import catalog
 from pitchcast.operators.extraction import (PLAYER_TABLE, TEAM_TABLE, group_header,
-                                            leaf_header, named, player_table, team_table)
-from pitchcast.session import run_dir
+                                            leaf_header, player_table, team_table)
+from pitchcast.session import materialize, run_dir
 from pitchcast.sources.files import csv_scan, csv_sink, json_scan, ndjson_sink
-from pitchcast.sources.html_tables import table_headers, table_presence, table_rows
+from pitchcast.sources.html_tables import table_headers, table_rows, with_presence
 
 TEAM_TABLE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("row_index", T.IntegerType()),
@@ -44,14 +44,11 @@ def html_header_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_missing_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Pages lacking the club table or the player table outside comments."""
-    p = pages(spark, folder)
-    presence = table_presence(p, [TEAM_TABLE, PLAYER_TABLE])
-    flags = presence.groupBy("page_id").agg(
-        F.max(F.when(F.col("table_id") == TEAM_TABLE, F.col("present"))).alias("has_team_table"),
-        F.max(F.when(F.col("table_id") == PLAYER_TABLE, F.col("present"))).alias("has_player_table"))
-    return (flags.where(~(F.col("has_team_table") & F.col("has_player_table")))
-            .join(p.select(F.col("page_id").cast("long"), "url", "fetched_at"), "page_id")
-            .select("page_id", "url", "fetched_at", "has_team_table", "has_player_table"))
+    flagged = with_presence(pages(spark, folder), {"has_team_table": TEAM_TABLE,
+                                                   "has_player_table": PLAYER_TABLE})
+    return (flagged.where(~(F.col("has_team_table") & F.col("has_player_table")))
+            .select(F.col("page_id").cast("long").alias("page_id"), "url", "fetched_at",
+                    "has_team_table", "has_player_table"))
 
 
 def _write_clean_table(spark: SparkSession, rows: DataFrame, schema: T.StructType,
@@ -100,35 +97,32 @@ def clean_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return from_csv
 
 
+def column_labels() -> Column:
+    """The leaf header with a distinct name for each column: a blank one is called
+    ``unnamed``, and repeated names get ``.1``, ``.2`` suffixes, as a CSV reader would give."""
+    names = F.transform(F.coalesce(leaf_header(), F.array().cast("array<string>")),
+                        lambda n: F.coalesce(n, F.lit("unnamed")))
+
+    def label(name: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(names, F.lit(1), i), lambda n: n == name))
+        return F.when(earlier == 0, name).otherwise(F.concat_ws(".", name, earlier))
+    return F.transform(names, label)
+
+
 def extract_any_stat_table(spark: SparkSession, folder: str,
                            table_id: str = PLAYER_TABLE) -> DataFrame:
     """Any table id as a flat table whose columns come from its leaf header.
 
-    Only the distinct header layouts reach the driver (a handful of short
-    lists) to fix the output schema; cells are then looked up by name in each
-    row's own header. A repeated leaf name gets ``.1``, ``.2`` suffixes, as a
-    CSV reader would give. Cells keep their text (no comma replacement).
+    Pages are parsed once, into a stored table. Only the distinct column names
+    reach the driver, ordered by their first position in any page; cells are
+    then looked up by name in each row's own header. Cells keep their text (no
+    comma replacement).
     """
-    p = pages(spark, folder)
-    layouts = (table_headers(p, [table_id]).select(leaf_header().alias("leaf"))
-               .distinct().collect())
-    columns: list[tuple[str, str, int]] = []   # (output name, leaf name, occurrence)
-    seen = set()
-    for row in layouts:
-        counts: dict[str, int] = {}
-        for name in row["leaf"] or []:
-            name = name or ""
-            k = counts.get(name, 0)
-            counts[name] = k + 1
-            out = name if k == 0 else f"{name}.{k}"
-            if out not in seen:
-                seen.add(out)
-                columns.append((out, name, k))
-    rows = table_rows(p, [table_id])
-    leaf = leaf_header()
-    picks = []
-    for out, name, k in columns:
-        positions = F.filter(F.sequence(F.lit(0), F.greatest(F.size(leaf) - 1, F.lit(0))),
-                             named(F.coalesce(leaf, F.array().cast("array<string>")), name))
-        picks.append(F.get(F.col("cells"), F.get(positions, k)).alias(out))
-    return rows.select("page_id", "row_index", *picks)
+    rows = table_rows(pages(spark, folder), [table_id]).select(
+        "page_id", "row_index", "cells", column_labels().alias("labels"))
+    rows = materialize(spark, rows, "stat_table", "rows")
+    names = (rows.select(F.posexplode("labels").alias("at", "label")).groupBy("label")
+             .agg(F.min("at").alias("at")).orderBy("at", "label").collect())
+    return rows.select("page_id", "row_index", *(
+        F.get("cells", F.array_position("labels", r["label"]).cast("int") - 1).alias(r["label"])
+        for r in names))

@@ -11,7 +11,7 @@ from pitchcast.operators.interval_join import interval_join
 from pitchcast.operators.replays import first_copies
 from pitchcast.plans import sql_fragments as sq
 from pitchcast.plans.messages import player_records, team_records
-from pitchcast.session import materialize, run_dir
+from pitchcast.session import materialize, run_dir, shared_dir
 from pitchcast.sources.files import ndjson_sink
 
 
@@ -27,17 +27,23 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     return join_features(teams, players)
 
 
-def team_player_features(spark: SparkSession, folder: str) -> DataFrame:
+def feature_files_dir(spark: SparkSession) -> str:
+    """Where feature rows gather as JSON files, for training to read them."""
+    return f"{shared_dir(spark)}/pitchcast/feature_files"
+
+
+def team_player_features(spark: SparkSession, folder: str,
+                         files_dir: str | None = None) -> DataFrame:
     """Club and player snapshots joined within 10 s, with per-match rates.
 
     The join runs once: its rows are written as a table below the shared
-    folder, appended from there in the training file format to JSON files the
-    training job reads, and returned from the table.
+    folder, appended from there in the training file format to the JSON files in
+    ``files_dir`` (by default ``feature_files_dir``), and returned from the table.
     """
     base = run_dir(spark, "features")
     features(spark, folder).write.mode("overwrite").parquet(base + "/rows")
     rows = spark.read.parquet(base + "/rows")
-    ndjson_sink(to_dump_format(rows), base + "/json", mode="append")
+    ndjson_sink(to_dump_format(rows), files_dir or feature_files_dir(spark), mode="append")
     return rows
 
 

@@ -91,8 +91,7 @@ def dedup_prediction_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def goal_leaderboard_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """The goal leaderboard over distinct document contents."""
-    return leaderboard(deduplicate(documents(spark, folder)), "Giocatore", "prediction_gol",
-                       "Reti")
+    return leaderboard(dedup_prediction_docs(spark, folder), "Giocatore", "prediction_gol", "Reti")
 
 
 def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pitchcast.functions.rates import ASSISTS, GOALS, TARGETS, Target, per_match
 from pitchcast.operators import models
 from pitchcast.operators.leaderboard import leaderboard
 from pitchcast.plans import sql_fragments as sq
-from pitchcast.plans.features import features
+from pitchcast.plans.features import feature_files_dir, features
 from pitchcast.plans.messages import (decode_player_messages, decode_team_messages,
                                       latest_player_stats, latest_team_played)
-from pitchcast.session import run_dir, shared_dir
-from pitchcast.sources.feature_dump import english_features, parse_dump_lines
+from pitchcast.session import materialize, run_dir, shared_dir
+from pitchcast.sources.feature_dump import (DUMP_SCHEMA, english_features, feature_names,
+                                            parse_dump_lines)
+from pitchcast.sources.files import json_scan
 
 
 def parse_feature_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,22 @@ def train_season_models(spark: SparkSession, folder: str,
 
     The models replace those in ``models_dir``, by default ``season_models_dir``.
     """
-    rows = dump_features(spark, folder).select("played", "goals", "assists", "xg", "xag")
+    return train_on(dump_features(spark, folder), models_dir)
+
+
+def train_on_feature_files(spark: SparkSession, files_dir: str | None = None,
+                           models_dir: str | None = None) -> DataFrame:
+    """The same training on the feature files that ``team_player_features`` appends to."""
+    rows = json_scan(spark, files_dir or feature_files_dir(spark), DUMP_SCHEMA)
+    return train_on(feature_names(rows), models_dir)
+
+
+def train_on(features: DataFrame, models_dir: str | None = None) -> DataFrame:
+    """Fit both models, save them and report the fit. The narrow numeric rows are stored
+    once, and the fits and the report read those."""
+    spark = features.sparkSession
+    rows = materialize(spark, features.select("played", "goals", "assists", "xg", "xag"),
+                       "training", "rows")
     fitted = fit_models(rows)
     base = models_dir or season_models_dir(spark)
     for m in fitted:

@@ -32,11 +32,16 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
                         *[j[f.name].alias(f.name) for f in DUMP_SCHEMA.fields])
 
 
-def english_features(dump: DataFrame) -> DataFrame:
-    """Typed dump rows under the feature names the models use."""
+def feature_names(dump: DataFrame, *keep: str) -> DataFrame:
+    """Dump rows under the feature names the models use, after the columns ``keep``."""
     return dump.select(
-        "file_name", "line_no",
+        *keep,
         F.col("Squadra").alias("team"), F.col("PG").alias("played"),
         F.col("Giocatore").alias("player"), F.col("Ruolo").alias("role"),
         F.col("Reti").alias("goals"), F.col("Assist").alias("assists"),
         F.col("xG").alias("xg"), F.col("xAG").alias("xag"))
+
+
+def english_features(dump: DataFrame) -> DataFrame:
+    """Typed dump rows under the models' feature names, with the line they come from."""
+    return feature_names(dump, "file_name", "line_no")

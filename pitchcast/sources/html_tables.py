@@ -11,7 +11,8 @@ Rules: the first ``<table>`` with the wanted ``id`` that is not inside an HTML
 comment is used; header rows come from ``<thead>``, else from the leading rows
 made only of ``<th>``; body rows are the ``<tbody>`` rows (or bare rows) then
 the ``<tfoot>`` rows; rows styled ``display:none`` are skipped; ``colspan``
-repeats a cell across its columns and ``rowspan`` down its rows; cell text has
+repeats a cell across its columns and ``rowspan`` down its rows; a table on a
+cut-off page keeps the rows that were read; cell text has
 entities decoded, tags removed and white space collapsed, and empty text is
 null; short rows are padded with nulls to the header width.
 """
@@ -19,13 +20,15 @@ null; short rows are padded with nulls to the header width.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
-
 import sys
+from functools import reduce
+from html.parser import HTMLParser
+from operator import or_
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,19 +46,17 @@ HEADER_SCHEMA = T.StructType([
     T.StructField("header", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
 
-PRESENCE_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("table_id", T.StringType()),
-    T.StructField("present", T.BooleanType()),
-])
-
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
+# The most columns and rows a cell may span, as the HTML standard has it.
+_MOST = {"colspan": 1000, "rowspan": 65534}
+
+
 def _span(attrs: dict, name: str) -> int:
     try:
-        return max(1, int(str(attrs.get(name) or "1").strip()))
+        return min(max(1, int(str(attrs.get(name) or "1").strip())), _MOST[name])
     except ValueError:
         return 1
 
@@ -94,7 +95,7 @@ class _TableReader(HTMLParser):
         if tag in ("thead", "tbody", "tfoot"):
             self.section = tag
         elif tag == "tr":
-            self._close_row()
+            self.end_row()
             self.row = (self.section, hidden, [])
         elif tag in ("td", "th"):
             if self.row is None:
@@ -111,7 +112,7 @@ class _TableReader(HTMLParser):
             if self.depth:
                 self.depth -= 1
                 return
-            self._close_row()
+            self.end_row()
             self.done = True
             return
         if self.depth:
@@ -119,9 +120,9 @@ class _TableReader(HTMLParser):
         if tag in ("td", "th"):
             self._close_cell()
         elif tag == "tr":
-            self._close_row()
+            self.end_row()
         elif tag in ("thead", "tbody", "tfoot"):
-            self._close_row()
+            self.end_row()
             self.section = "body"
 
     def handle_data(self, data):
@@ -135,7 +136,7 @@ class _TableReader(HTMLParser):
             self.row[2].append((text or None, is_th, colspan, rowspan))
         self.cell = None
 
-    def _close_row(self):
+    def end_row(self):
         self._close_cell()
         if self.row is not None:
             self.rows.append(self.row)
@@ -143,27 +144,25 @@ class _TableReader(HTMLParser):
 
 
 def _expand(rows):
-    """Apply colspan and rowspan to a list of raw rows (lists of cells)."""
+    """Apply colspan and rowspan to a list of raw rows (lists of cells).
+
+    A cell that spans rows keeps its column in all of them, so a row too short to
+    reach it has nulls before it.
+    """
     out, carry = [], {}   # carry: column -> (text, rows left)
     for cells in rows:
-        grid, col, queue = [], 0, list(cells)
-        while queue or col in carry:
-            if col in carry:
-                text, left = carry[col]
-                grid.append(text)
-                if left > 1:
-                    carry[col] = (text, left - 1)
-                else:
-                    del carry[col]
+        grid = {col: text for col, (text, _) in carry.items()}
+        carry = {col: (text, left - 1) for col, (text, left) in carry.items() if left > 1}
+        col = 0
+        for text, _, colspan, rowspan in cells:
+            while col in grid:
                 col += 1
-                continue
-            text, _, colspan, rowspan = queue.pop(0)
             for _ in range(colspan):
-                grid.append(text)
+                grid[col] = text
                 if rowspan > 1:
                     carry[col] = (text, rowspan - 1)
                 col += 1
-        out.append(grid)
+        out.append([grid.get(i) for i in range(max(grid, default=-1) + 1)])
     return out
 
 
@@ -176,6 +175,7 @@ def read_table(html: str, table_id: str):
         reader.close()
     except Exception:  # malformed markup: keep what was read
         pass
+    reader.end_row()  # a page cut off inside the table leaves its last row open
     if not reader.found:
         return None
     rows = [r for r in reader.rows if r[2]]
@@ -253,22 +253,6 @@ def _header_batches(table_ids):
     return run
 
 
-def _presence_batches(table_ids):
-    def run(batches):
-        for batch in batches:
-            ids = batch.column("page_id").to_pylist()
-            pages = batch.column("html").to_pylist()
-            out = {"page_id": [], "table_id": [], "present": []}
-            for page_id, html in zip(ids, pages):
-                for table_id in table_ids:
-                    out["page_id"].append(page_id)
-                    out["table_id"].append(table_id)
-                    out["present"].append(bool(html) and table_id in html
-                                          and has_table(html, table_id))
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW_PRESENCE)
-    return run
-
-
 _ARROW_ROWS = pa.schema([
     ("page_id", pa.int64()), ("table_id", pa.string()), ("row_index", pa.int32()),
     ("header", pa.list_(pa.list_(pa.string()))), ("cells", pa.list_(pa.string())),
@@ -277,9 +261,6 @@ _ARROW_HEADERS = pa.schema([
     ("page_id", pa.int64()), ("table_id", pa.string()),
     ("header", pa.list_(pa.list_(pa.string()))),
 ])
-_ARROW_PRESENCE = pa.schema([
-    ("page_id", pa.int64()), ("table_id", pa.string()), ("present", pa.bool_()),
-])
 
 
 def table_rows(pages: DataFrame, table_ids: list[str]) -> DataFrame:
@@ -290,12 +271,12 @@ def table_rows(pages: DataFrame, table_ids: list[str]) -> DataFrame:
                                                     ROW_SCHEMA)
 
 
+def _mentions(table_ids: list[str]) -> Column:
+    return reduce(or_, (F.col("html").contains(t) for t in table_ids))
+
+
 def _mentioning(pages: DataFrame, table_ids: list[str]) -> DataFrame:
-    mentions = None
-    for t in table_ids:
-        m = F.col("html").contains(t)
-        mentions = m if mentions is None else (mentions | m)
-    return pages.select(F.col("page_id").cast("long"), "html").where(mentions)
+    return pages.select(F.col("page_id").cast("long"), "html").where(_mentions(table_ids))
 
 
 def table_headers(pages: DataFrame, table_ids: list[str]) -> DataFrame:
@@ -305,19 +286,20 @@ def table_headers(pages: DataFrame, table_ids: list[str]) -> DataFrame:
                                                     HEADER_SCHEMA)
 
 
-def table_presence(pages: DataFrame, table_ids: list[str]) -> DataFrame:
-    """``(page_id, table_id, present)`` for every page and wanted table id.
+def with_presence(pages: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """``pages`` with a boolean column for each of ``flags`` (column name to table id):
+    whether the page has that table. One pass finds them all, and only markup that
+    mentions an id leaves the JVM."""
+    ids = list(flags.values())
 
-    Only pages whose markup mentions an id are parsed; the rest are absent.
-    """
-    parsed = _mentioning(pages, table_ids).mapInArrow(_presence_batches(list(table_ids)),
-                                                      PRESENCE_SCHEMA)
-    ids = pages.select(F.col("page_id").cast("long"))
-    wanted = F.explode(F.array(*[F.lit(t) for t in table_ids])).alias("table_id")
-    return (ids.select("page_id", wanted)
-            .join(parsed, ["page_id", "table_id"], "left")
-            .select("page_id", "table_id",
-                    F.coalesce("present", F.lit(False)).alias("present")))
+    @F.pandas_udf("array<boolean>")
+    def present(markup: pd.Series) -> pd.Series:
+        return pd.Series([[bool(html) and t in html and has_table(html, t) for t in ids]
+                          for html in markup], dtype=object)
+
+    found = pages.withColumn("_present", present(F.when(_mentions(ids), F.col("html"))))
+    return found.withColumns({name: F.col("_present")[i] for i, name in enumerate(flags)}
+                             ).drop("_present")
 
 
 # Ship this module's code inside the task closures, so executors need not have

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pitchcast.operators.extraction import player_table, team_table
-from pitchcast.sources.html_tables import read_table, table_presence, table_rows
+from pitchcast.sources.html_tables import read_table, table_rows, with_presence
 
 # A made-up stat page for the test: a commented-out decoy, a blank group
 # header, a per-90 block, entities, links and decimal commas.
@@ -59,7 +59,20 @@ def test_team_table_and_presence(spark):
     got = team_table(table_rows(pages, ["stats_squads_standard_for"])).collect()
     assert [(r.page_id, r.team, r.played) for r in got] == [(1, "North Club", "25"),
                                                             (1, "North Club", "24")]
-    flags = {(r.page_id, r.table_id): r.present for r in
-             table_presence(pages, ["stats_squads_standard_for", "stats_standard"]).collect()}
-    assert flags == {(1, "stats_squads_standard_for"): True, (1, "stats_standard"): False,
-                     (2, "stats_squads_standard_for"): False, (2, "stats_standard"): True}
+    pages = pages.unionByName(_pages(spark, [(3, None), (4, "")]))
+    flagged = with_presence(pages, {"clubs": "stats_squads_standard_for",
+                                    "players": "stats_standard"})
+    assert {r.page_id: (r.clubs, r.players) for r in flagged.collect()} == {
+        1: (True, False), 2: (False, True), 3: (False, False), 4: (False, False)}
+
+
+def test_a_cell_over_several_rows_keeps_its_column_past_a_short_row():
+    _, rows = read_table("""<table id="t"><tr><th>a</th><th>b</th><th>c</th></tr>
+        <tr><td>1</td><td>2</td><td rowspan="3">x</td></tr>
+        <tr><td>3</td></tr><tr><td>4</td><td>5</td></tr><tr><td>6</td></tr></table>""", "t")
+    assert rows == [["1", "2", "x"], ["3", None, "x"], ["4", "5", "x"], ["6", None, None]]
+
+
+def test_a_page_cut_off_inside_a_table_keeps_its_last_row():
+    _, rows = read_table('<table id="t"><tr><th>a</th></tr><tr><td>1</td></tr><tr><td>2', "t")
+    assert rows == [["1"], ["2"]]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pitchcast.plans import extraction, ingest
+from pitchcast.plans import extraction, features, ingest, serving, training
 from tests.test_html_tables import PLAYER_PAGE, TEAM_PAGE
 
 
@@ -95,3 +96,37 @@ def test_quarantine_reasons(spark):
                    ("datiSquadre", 2): "parse_failure", ("datiSquadre", 3): "no_team",
                    ("datiSquadre", 4): "no_time", ("datiGiocatori", 0): "header_row",
                    ("datiGiocatori", 1): "no_player"}
+
+
+def test_columns_without_a_header_keep_their_cells_and_order(spark):
+    # Made-up pages whose headers differ and are partly blank.
+    first = """<table id="t"><tr><th>Name</th><th></th><th>xG</th><th></th></tr>
+        <tr><td>Uno</td><td>1</td><td>2</td><td>3</td></tr></table>"""
+    second = """<table id="t"><tr><th>Name</th><th>xG</th></tr>
+        <tr><td>Due</td><td>4</td></tr></table>"""
+    folder = _folder(spark, "stat_pages", [(1, "a", NOW, first), (2, "b", NOW, second)], PAGE_SCHEMA)
+    table = extraction.extract_any_stat_table(spark, folder, "t")
+    assert table.columns == ["page_id", "row_index", "Name", "unnamed", "xG", "unnamed.1"]
+    assert [tuple(r)[2:] for r in table.orderBy("page_id").collect()] == [
+        ("Uno", "1", "2", "3"), ("Due", None, "4", None)]
+
+
+def test_training_reads_appended_feature_files_and_serving_loads_its_models(spark):
+    # Made-up snapshots of one club and its players, seconds apart.
+    now = NOW.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+    record = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    team = json.dumps({"Squadra": "North", "PG": 10, "@timestamp": now})
+    players = [json.dumps({"Giocatore": f"P{i}", "Ruolo": "Att", "Squadra": "North", "Reti": i,
+                           "Assist": i % 3, "xG": i * i / 4, "xAG": i % 5 / 2, "@timestamp": now})
+               for i in range(12)]
+    folder = _folder(spark, "team_messages", [("t", 0, 0, NOW, team.encode())], record)
+    spark.createDataFrame([("p", 0, i, NOW, p.encode()) for i, p in enumerate(players)],
+                          record).write.parquet(f"{folder}/player_messages.parquet")
+    for _ in range(2):
+        rows = features.team_player_features(spark, folder, f"{folder}/files")
+    assert rows.count() == 12
+    report = training.train_on_feature_files(spark, f"{folder}/files", f"{folder}/models")
+    assert {(r.target, r.rows_used) for r in report.collect()} == {("goals", 24), ("assists", 24)}
+    # The folder has no feature dump, so serving can only load the stored models.
+    served = serving.serve_predictions(spark, folder, f"{folder}/models")
+    assert served.count() == 24
