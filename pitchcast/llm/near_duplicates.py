@@ -12,6 +12,10 @@ uses one order for all sketches, so even a text in a huge class has few hubs. Th
 looks only at texts whose hub is not in their class yet, and takes other orders for each sketch.
 Similar texts share most of their groups, so they are connected in many ways.
 
+Each text also has an outline: the number of its elements, and a bit for every value that their
+hashes take modulo 256. A bit that only one of two texts has stands for at least one element that
+the other lacks. Where this alone rules out the threshold, the pair is not compared.
+
 A comparison aligns two texts: it finds the longest sequence of elements that both contain in
 the same order. Shared elements only count within a band around the diagonal, as wide as the
 threshold allows the texts to be shifted. The similarity is that sequence's length over the
@@ -41,6 +45,7 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_ELEMENTS = 3
+OUTLINE_BITS = 256
 
 _SEEDS = wordhash.mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _TEXT = ["text_a", "text_b"]
@@ -64,8 +69,26 @@ def elements(text: str) -> np.ndarray:
     return wordhash.mix(runs + earlier * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(text: str) -> list[int]:
-    found = elements(text)
+def outline(found: np.ndarray) -> list[int]:
+    """The number of elements, then the bits of their hashes in words of 64."""
+    bits = np.zeros(OUTLINE_BITS, bool)
+    bits[(found % np.uint64(OUTLINE_BITS)).astype(np.int64)] = True
+    return [len(found), *np.packbits(bits).view(np.int64).tolist()]
+
+
+def can_be_similar(a: Column, b: Column) -> Column:
+    """False only if two texts with these outlines are sure to be less similar than the
+    threshold."""
+    def missing(x: Column, y: Column) -> Column:
+        return sum((F.bit_count(x[i].bitwiseAND(F.bitwise_not(y[i])))
+                    for i in range(1, OUTLINE_BITS // 64 + 1)), F.lit(0))
+
+    shared = F.least(a[0] - missing(a, b), b[0] - missing(b, a))
+    return shared / (a[0] + b[0] - shared) >= SIMILARITY
+
+
+def sketches(found: np.ndarray) -> list[int]:
+    """The sketches of a text with these elements."""
     if not len(found):
         return []
     out = np.empty(SKETCHES, np.uint64)
@@ -99,16 +122,19 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 
 def _candidates(grouped: DataFrame, orders: list[Column]) -> DataFrame:
-    """Pairs of a text and a hub of one of its groups that are in different classes so far.
+    """Pairs of a text and a hub of one of its groups that are in different classes so far
+    and may be similar.
 
     ``grouped`` has a row per text and sketch; the hubs are the ends of ``orders``.
     """
-    ranked = [F.struct(order, "id", "class") for order in orders]
+    ranked = [F.struct(order, "id", "class", "outline") for order in orders]
     hubs = grouped.groupBy("sketch", "value").agg(
         F.array_distinct(F.array(*(end(r) for r in ranked for end in (F.min, F.max)))).alias("hubs"),
         F.min("class").alias("least"), F.max("class").alias("most"))
     hubs = hubs.where("least != most").select("sketch", "value", F.explode("hubs").alias("hub"))
-    pairs = grouped.join(hubs, ["sketch", "value"]).where(F.col("class") != F.col("hub.class"))
+    pairs = grouped.join(hubs, ["sketch", "value"]).where(
+        (F.col("class") != F.col("hub.class"))
+        & can_be_similar(F.col("outline"), F.col("hub.outline")))
     return pairs.select(F.least("id", "hub.id").alias("a"),
                         F.greatest("id", "hub.id").alias("b")).distinct()
 
@@ -131,10 +157,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among its near duplicates, per document."""
 
-    @F.pandas_udf("array<long>")
-    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("sketches array<long>, outline array<long>")
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([sketches(t) for t in batch], dtype=object)
+            found = [elements(t) for t in batch]
+            yield pd.DataFrame({"sketches": pd.Series([sketches(f) for f in found], dtype=object),
+                                "outline": pd.Series([outline(f) for f in found], dtype=object)})
 
     @F.pandas_udf("binary")
     def told(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -144,20 +172,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
     known = texts(docs, id_col, text_col).toDF("id", "text")
     sketched = settled(known.select(
         "id", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit("b"), "text").alias("text_b"),
-        sketch("text").alias("sketches")))
+        sketch("text").alias("told"))).select("id", *_TEXT, "told.*")
     distinct = settled(sketched.groupBy(*_TEXT).agg(
-        F.min(F.struct("id", "sketches")).alias("first")).select(*_TEXT, "first.*"))
-    grouped = distinct.select("id", F.col("id").alias("class"),
+        F.min(F.struct("id", "sketches", "outline")).alias("first")).select(*_TEXT, "first.*"))
+    grouped = distinct.select("id", F.col("id").alias("class"), "outline",
                               F.posexplode("sketches").alias("sketch", "value"))
-    pairs = settled(_candidates(grouped, [F.xxhash64("id")]))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    parts = settled(known.join(needed, "id", "left_semi").select("id", told("text").alias("elements")))
-    links = settled(_aligned(pairs, parts))
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        pairs = settled(pairs)
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        parts = known.join(needed, "id", "left_semi").select("id", told("text").alias("elements"))
+        return settled(_aligned(pairs, settled(parts)))
+
+    links = links_of(_candidates(grouped, [F.xxhash64("id")]))
     classes = connected_components(links)
-    grouped = grouped.join(needed, "id", "left_semi").join(classes, "id", "left").withColumn(
+    grouped = grouped.join(classes, "id", "left").withColumn(
         "class", F.coalesce("component", "class"))
     others = [F.xxhash64("id", "sketch", F.lit(i)) for i in range(2)]
-    links = links.unionByName(_aligned(_candidates(grouped, others), parts))
+    links = links.unionByName(links_of(_candidates(grouped, others)))
     classes = connected_components(links)
     named = distinct.join(classes, "id", "left").select(
         *_TEXT, F.coalesce("component", "id").alias("class_id"))
