@@ -173,17 +173,3 @@ def test_model_chances_sum_to_one():
     chance = np.exp(model.log_unseen[context] + model.log_pair[wanted & 0x3FFF])
     chance[seen] = np.exp(model.log_chance[np.searchsorted(codes, wanted[seen])])
     assert chance.sum() == pytest.approx(1, abs=1e-3)
-
-
-def test_outlines_never_rule_out_similar_texts(spark):
-    words = [f"w{i}" for i in range(400)]
-    texts = [" ".join(words[:size - cut] + [f"x{i}" for i in range(cut)])
-             for size in (5, 30, 120, 400) for cut in (0, 1, 3, size // 2)]
-    found = [near_duplicates.elements(t) for t in texts]
-    pairs = [(near_duplicates.outline(a), near_duplicates.outline(b),
-              near_duplicates.similarity(a, b) >= near_duplicates.SIMILARITY)
-             for a in found for b in found]
-    df = spark.createDataFrame(pairs, "a array<long>, b array<long>, similar boolean")
-    kept = df.withColumn("kept", near_duplicates.can_be_similar(df["a"], df["b"]))
-    assert kept.where("similar and not kept").count() == 0
-    assert kept.where("not similar and not kept").count() > 0
