@@ -20,7 +20,8 @@ class, named by its smallest document id.
 
 Equal texts are in one class from the start and compared once. Texts of under five words have
 a single element, the whole text. Null and empty texts, and texts without words, only match
-equal ones; null counts as empty.
+equal ones; null counts as empty. Documents are told apart by id and text, so an id that occurs
+with several texts is in the class of each. A class whose ids are all null has a null name.
 """
 
 from __future__ import annotations
@@ -122,14 +123,19 @@ def _aligned(pairs: DataFrame, parts: DataFrame) -> DataFrame:
                      for x, y in zip(batch["elements_a"], batch["elements_b"])]
             yield batch.loc[np.array(alike, bool), ["a", "b"]]
 
-    kind = pairs.schema["a"].dataType.simpleString()
     told = pairs.join(parts.toDF("b", "elements_b"), "b").join(parts.toDF("a", "elements_a"), "a")
-    return told.mapInPandas(compare, f"a {kind}, b {kind}")
+    return told.mapInPandas(compare, "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``class_id``, the smallest id among its near duplicates, per document."""
+def _hashed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return texts(docs, id_col, text_col).toDF("doc_id", "text").select(
+        "doc_id", "text", F.xxhash64("text").alias("text_a"),
+        F.xxhash64(F.lit("b"), "text").alias("text_b"))
+
+
+def _classified_texts(known: DataFrame) -> DataFrame:
+    """Each distinct text with its hashes, the number of its class, its smallest document id
+    (``doc_id``), and that of its class (``class_id``)."""
 
     @F.pandas_udf("array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -141,28 +147,52 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
         for batch in batches:
             yield pd.Series([elements(t).astype("<u4").tobytes() for t in batch], dtype=object)
 
-    known = texts(docs, id_col, text_col).toDF("id", "text")
-    sketched = settled(known.select(
-        "id", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit("b"), "text").alias("text_b"),
-        sketch("text").alias("sketches")))
-    distinct = settled(sketched.groupBy(*_TEXT).agg(
-        F.min(F.struct("id", "sketches")).alias("first")).select(*_TEXT, "first.*"))
+    # Texts are numbered, as an id may be null or occur with several texts.
+    distinct = settled(
+        known.select("doc_id", *_TEXT, sketch("text").alias("sketches")).groupBy(*_TEXT)
+        .agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
+        .withColumn("id", F.monotonically_increasing_id()))
+
     grouped = distinct.select("id", F.col("id").alias("class"),
                               F.posexplode("sketches").alias("sketch", "value"))
     pairs = settled(_candidates(grouped, [F.xxhash64("id")]))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    parts = settled(known.join(needed, "id", "left_semi").select("id", told("text").alias("elements")))
+    of = distinct.join(needed, "id", "left_semi").select("id", F.col("doc_id").alias("of"), *_TEXT)
+    parts = known.join(of, _TEXT).where(F.col("doc_id").eqNullSafe(F.col("of")))
+    # A repeated row is there once.
+    parts = settled(parts.select("id", told("text").alias("elements")).dropDuplicates(["id"]))
     links = settled(_aligned(pairs, parts))
-    classes = connected_components(links)
-    grouped = grouped.join(needed, "id", "left_semi").join(classes, "id", "left").withColumn(
-        "class", F.coalesce("component", "class"))
+    grouped = grouped.join(needed, "id", "left_semi").join(
+        connected_components(links), "id", "left").withColumn(
+            "class", F.coalesce("component", "class"))
     others = [F.xxhash64("id", "sketch", F.lit(i)) for i in range(2)]
     links = links.unionByName(_aligned(_candidates(grouped, others), parts))
-    classes = connected_components(links)
-    named = distinct.join(classes, "id", "left").select(
-        *_TEXT, F.coalesce("component", "id").alias("class_id"))
-    return sketched.select("id", *_TEXT).join(named, _TEXT).select(
-        F.col("id").alias("doc_id"), "class_id")
+    classes = distinct.join(connected_components(links), "id", "left").withColumn(
+        "class", F.coalesce("component", "id"))
+    names = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return classes.select("class", "doc_id", *_TEXT).join(names, "class")
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``class_id``, the smallest id among its near duplicates, per document."""
+    known = _hashed(docs, id_col, text_col)
+    named = _classified_texts(known).select(*_TEXT, "class_id")
+    return known.select("doc_id", *_TEXT).join(named, _TEXT).select("doc_id", "class_id")
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """``docs`` with a single row of every class: that with the smallest id."""
+    known = _hashed(docs, "doc_id", "text")
+    kept = _classified_texts(known).groupBy("class").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *_TEXT)).alias("kept")).select(
+            F.col("kept.doc_id").alias("_doc"), *(F.col(f"kept.{t}").alias(f"_{t}") for t in _TEXT))
+    text = F.coalesce(docs["text"], F.lit(""))
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_doc"))
+                      & (F.xxhash64(text) == F.col("_text_a"))
+                      & (F.xxhash64(F.lit("b"), text) == F.col("_text_b")))
+    # A repeated row is there once.
+    return found.dropDuplicates(["_doc", "_text_a", "_text_b"]).select(docs.columns)
 
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:

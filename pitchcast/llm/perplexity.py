@@ -180,12 +180,16 @@ def _measured(spark: SparkSession, model: Model, text: Column) -> Column:
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang") -> DataFrame:
-    """Per document: its measures, ``log_ppl``, ``base_failed`` and the verdict ``kept``."""
+    """Per document: its measures, ``log_ppl``, ``base_failed`` and the verdict ``kept``.
+
+    ``text_hash`` is the ``xxhash64`` of the text, to tell rows of the same id apart.
+    """
     model = train(docs, text_col)
     scored = settled(docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
+        F.xxhash64(F.col(text_col)).alias("text_hash"),
         _measured(docs.sparkSession, model, F.col(text_col)).alias("m")).select(
-            "doc_id", "lang", "m.*"))
+            "doc_id", "lang", "text_hash", "m.*"))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     quarters = F.percentile_approx("log_ppl", F.array(F.lit(0.25), F.lit(0.75)), 1000)
@@ -195,7 +199,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     inside = F.col("log_ppl").between(F.col("q")[0] - margin, F.col("q")[1] + margin)
     return scored.join(bands, F.col("lang") == F.col("band_lang"), "left").select(
         "doc_id", *_MEASURES, failed.alias("base_failed"),
-        (~failed & F.coalesce(inside, F.lit(False))).alias("kept"), "log_ppl")
+        (~failed & F.coalesce(inside, F.lit(False))).alias("kept"), "log_ppl", "text_hash")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

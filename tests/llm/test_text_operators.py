@@ -132,6 +132,20 @@ def test_near_duplicates_by_brute_force(spark, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(3, text), (3, text), (3, other), (7, text + " more"), (None, other + " more"),
+            (None, "alone"), (9, None), (8, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, class_id string")
+    kept = near_duplicates.one_of_each_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(3, text), (3, other), (0, "alone"), (8, "")], key=str)
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["class_id"] or 0) for r in classes) == [
+        (0, 0), (0, 3), (3, 3), (3, 3), (3, 3), (7, 3), (8, 8), (9, 8)]
+
+
 def test_quality_learns_from_labels(spark, docs, empty):
     rng = np.random.default_rng(5)
 
