@@ -6,11 +6,13 @@ three smallest elements, in the order in which they stand in the text, form one
 texts are likely to share a sketch if they contain the same elements in the same order, which
 is what few edits leave behind.
 
-Texts that share a sketch are not compared in all pairs. In every group, the first and the last
-text of a random order are its hubs, and each text is compared with these two. The first round
-uses one order for all sketches, so even a text in a huge class has few hubs. The second round
-looks only at texts whose hub is not in their class yet, and takes other orders for each sketch.
-Similar texts share most of their groups, so they are connected in many ways.
+Texts that share a sketch form a group. At first each text is compared only with the hub of each
+of its groups: the member that shares the most sketches with other texts, such as the original
+of many edited copies, which may be less like each other than like the original. Then all pairs
+that still share a group but no class are compared. Groups with too many such pairs are split by
+further sketches before, several for each text, so that similar texts stay together in some of
+the parts. Splitting ends when the parts are small or it no longer halves the pairs; those that
+are left are compared, however many they are.
 
 A comparison aligns two texts: it finds the longest sequence of elements that both contain in
 the same order. Shared elements only count within a band around the diagonal, as wide as the
@@ -28,6 +30,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,8 +45,10 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SKETCH_ELEMENTS = 3
+# Groups with more pairs to compare than this for each text are split, by so many sketches.
+PAIRS_PER_TEXT = 8
+SPLIT_SKETCHES, SPLIT_ELEMENTS = 3, 2
 
-_SEEDS = wordhash.mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _TEXT = ["text_a", "text_b"]
 
 
@@ -65,16 +70,18 @@ def elements(text: str) -> np.ndarray:
     return wordhash.mix(runs + earlier * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(text: str) -> list[int]:
-    found = elements(text)
+def sketches(found: np.ndarray, first: int = 0, count: int = SKETCHES,
+             size: int = SKETCH_ELEMENTS) -> list[int]:
+    """The sketches of a text's elements by the random orders from number ``first`` on."""
     if not len(found):
         return []
-    out = np.empty(SKETCHES, np.uint64)
-    for i, seed in enumerate(_SEEDS):
+    seeds = wordhash.mix(np.arange(first + 1, first + count + 1, dtype=np.uint64)) | np.uint64(1)
+    out = np.empty(count, np.uint64)
+    for i, seed in enumerate(seeds):
         order = found * seed
-        if len(found) > SKETCH_ELEMENTS:
-            least = np.sort(np.argpartition(order, SKETCH_ELEMENTS)[:SKETCH_ELEMENTS])
-            out[i] = wordhash.chained(order[least], SKETCH_ELEMENTS)[0]
+        if len(found) > size:
+            least = np.sort(np.argpartition(order, size)[:size])
+            out[i] = wordhash.chained(order[least], size)[0]
         else:
             out[i] = wordhash.chained(order, len(order))[0]
     return out.view(np.int64).tolist()
@@ -99,19 +106,79 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return aligned / (len(a) + len(b) - aligned)
 
 
-def _candidates(grouped: DataFrame, orders: list[Column]) -> DataFrame:
-    """Pairs of a text and a hub of one of its groups that are in different classes so far.
+def _as_long(size: str, other: str) -> Column:
+    """Whether two texts' numbers of elements allow them to be similar."""
+    return F.least(size, other) >= SIMILARITY * F.greatest(size, other)
 
-    ``grouped`` has a row per text and sketch; the hubs are the ends of ``orders``.
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _hub_pairs(grouped: DataFrame) -> DataFrame:
+    """Pairs of a text and the hub of one of its groups.
+
+    ``grouped`` has a row per text and group, with the number of texts met in all groups.
     """
-    ranked = [F.struct(order, "id", "class") for order in orders]
-    hubs = grouped.groupBy("sketch", "value").agg(
-        F.array_distinct(F.array(*(end(r) for r in ranked for end in (F.min, F.max)))).alias("hubs"),
-        F.min("class").alias("least"), F.max("class").alias("most"))
-    hubs = hubs.where("least != most").select("sketch", "value", F.explode("hubs").alias("hub"))
-    pairs = grouped.join(hubs, ["sketch", "value"]).where(F.col("class") != F.col("hub.class"))
-    return pairs.select(F.least("id", "hub.id").alias("a"),
-                        F.greatest("id", "hub.id").alias("b")).distinct()
+    hubs = grouped.groupBy("key").agg(
+        F.max(F.struct("met", F.xxhash64("id"), "id", "size")).alias("hub"))
+    pairs = grouped.join(hubs, "key").where(
+        (F.col("id") != F.col("hub.id")) & _as_long("size", "hub.size"))
+    return pairs.select(*_pair("id", "hub.id")).distinct()
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The groups with several classes, and how many pairs of their texts are in two."""
+    sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
+    return sizes.groupBy("key").agg(
+        F.sum("n").alias("texts"),
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
+    ).where("pairs > 0")
+
+
+def _pairs_between_classes(members: DataFrame) -> DataFrame:
+    """All pairs of texts that share a group and no class."""
+    classes = members.groupBy("key", F.col("class").alias("other")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"))
+    facing = members.join(classes, "key").where(
+        (F.col("class") < F.col("other")) & (F.col("most") >= SIMILARITY * F.col("size"))
+        & (F.col("size") >= SIMILARITY * F.col("least"))).select("key", "id", "size", "other")
+    others = members.select("key", F.col("class").alias("other"), F.col("id").alias("other_id"),
+                            F.col("size").alias("other_size"))
+    pairs = facing.join(others, ["key", "other"]).where(_as_long("size", "other_size"))
+    return pairs.select(*_pair("id", "other_id"))
+
+
+def _remaining_pairs(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs that share a group and no class, with large groups split by further sketches."""
+    first, before, found = SKETCHES, None, []
+    while True:
+        rows = settled(members.join(_mixed(members), "key"))
+        large = F.col("pairs") > PAIRS_PER_TEXT * F.col("texts")
+        found.append(_pairs_between_classes(rows.where(~large)))
+        # Every text of a group has a row with all the group's pairs.
+        left = rows.where(large).agg(F.sum(F.col("pairs") / F.col("texts"))).first()[0]
+        if not left:
+            break
+        if before and left > before / 2:
+            found.append(_pairs_between_classes(rows.where(large)))
+            break
+        members, before = _split(rows.where(large), parts, first), left
+        first += SPLIT_SKETCHES
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _split(members: DataFrame, parts: DataFrame, first: int) -> DataFrame:
+    @F.pandas_udf("array<long>")
+    def further(each: pd.Series) -> pd.Series:
+        return pd.Series([sketches(np.frombuffer(x, "<u4").astype(np.uint64), first,
+                                   SPLIT_SKETCHES, SPLIT_ELEMENTS) for x in each], dtype=object)
+
+    wanted = parts.join(members.select("id").distinct(), "id", "left_semi")
+    split = settled(wanted.select("id", further("elements").alias("further")))
+    return members.join(split, "id").select(
+        "id", "class", "size", "key", F.posexplode("further").alias("at", "value")).withColumn(
+            "key", F.xxhash64("key", "at", "value")).drop("at", "value")
 
 
 def _aligned(pairs: DataFrame, parts: DataFrame) -> DataFrame:
@@ -137,10 +204,12 @@ def _classified_texts(known: DataFrame) -> DataFrame:
     """Each distinct text with its hashes, the number of its class, its smallest document id
     (``doc_id``), and that of its class (``class_id``)."""
 
-    @F.pandas_udf("array<long>")
-    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("size int, sketches array<long>")
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([sketches(t) for t in batch], dtype=object)
+            found = [elements(t) for t in batch]
+            yield pd.DataFrame({"size": [len(f) for f in found],
+                                "sketches": pd.Series([sketches(f) for f in found], dtype=object)})
 
     @F.pandas_udf("binary")
     def told(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -149,24 +218,26 @@ def _classified_texts(known: DataFrame) -> DataFrame:
 
     # Texts are numbered, as an id may be null or occur with several texts.
     distinct = settled(
-        known.select("doc_id", *_TEXT, sketch("text").alias("sketches")).groupBy(*_TEXT)
-        .agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
-        .withColumn("id", F.monotonically_increasing_id()))
-
-    grouped = distinct.select("id", F.col("id").alias("class"),
-                              F.posexplode("sketches").alias("sketch", "value"))
-    pairs = settled(_candidates(grouped, [F.xxhash64("id")]))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    of = distinct.join(needed, "id", "left_semi").select("id", F.col("doc_id").alias("of"), *_TEXT)
+        known.select("doc_id", *_TEXT, sketch("text").alias("own")).groupBy(*_TEXT)
+        .agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
+        .withColumn("id", F.monotonically_increasing_id()).select("*", "own.*").drop("own"))
+
+    each = distinct.select("id", "size", F.posexplode("sketches").alias("sketch", "value")).select(
+        "id", "size", F.xxhash64("sketch", "value").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # One row for each text that shares a sketch, with all its groups.
+    met = settled(each.join(shared, "key").groupBy("id", "size").agg(
+        F.sum("n").alias("met"), F.collect_list("key").alias("keys")))
+    pairs = settled(_hub_pairs(met.select("id", "size", "met", F.explode("keys").alias("key"))))
+    of = distinct.join(met, "id", "left_semi").select("id", F.col("doc_id").alias("of"), *_TEXT)
     parts = known.join(of, _TEXT).where(F.col("doc_id").eqNullSafe(F.col("of")))
     # A repeated row is there once.
     parts = settled(parts.select("id", told("text").alias("elements")).dropDuplicates(["id"]))
     links = settled(_aligned(pairs, parts))
-    grouped = grouped.join(needed, "id", "left_semi").join(
-        connected_components(links), "id", "left").withColumn(
-            "class", F.coalesce("component", "class"))
-    others = [F.xxhash64("id", "sketch", F.lit(i)) for i in range(2)]
-    links = links.unionByName(_aligned(_candidates(grouped, others), parts))
+    members = met.join(connected_components(links), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("class"), "size", F.explode("keys").alias("key"))
+    more = _remaining_pairs(members, parts).join(pairs, ["a", "b"], "left_anti")
+    links = links.unionByName(_aligned(more, parts))
     classes = distinct.join(connected_components(links), "id", "left").withColumn(
         "class", F.coalesce("component", "id"))
     names = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -132,6 +132,37 @@ def test_near_duplicates_by_brute_force(spark, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_copies_alike_only_through_their_original_are_one_class(spark):
+    rng = np.random.default_rng(8)
+    original = [f"w{i}" for i in range(600)]
+    texts = [original]
+    for copy in range(300):
+        text = list(original)
+        for place in rng.choice(120, 11, replace=False) * 5:
+            text[place] = f"new{copy}"
+        texts.append(text)
+    rows = [(1000 - i, " ".join(t)) for i, t in enumerate(texts)]
+    runs = [near_duplicates.elements(t) for _, t in rows]
+    assert all(near_duplicates.similarity(runs[0], r) >= 0.8 for r in runs[1:])
+    assert near_duplicates.similarity(runs[1], runs[2]) < 0.8
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = near_duplicates.near_duplicate_classes(docs)
+    assert classes.select("class_id").distinct().count() == 1
+
+
+def test_large_groups_are_split_without_losing_similar_texts(spark):
+    rng = np.random.default_rng(9)
+    common, rows = [f"c{i}" for i in range(150)], []
+    for i in range(400):
+        text = common + [f"own{i}_{k}" for k in range(100)]
+        other = list(text)
+        other[int(rng.integers(150, 250))] = "changed"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
     rows = [(3, text), (3, text), (3, other), (7, text + " more"), (None, other + " more"),
