@@ -78,6 +78,21 @@ def test_license_phrases_and_notices(spark, docs, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_notices_with_any_word_changed(spark):
+    rows = []
+    for label, notice in licenses.NOTICES.items():
+        words = notice.split()
+        # Without "ShareAlike" a text fits the other notice of the same family.
+        rows += [(f"{label} {i}", " ".join(["before", *words[:i], "changed", *words[i + 1:], "after"]))
+                 for i in range(len(words)) if words[i] != "Attribution-ShareAlike"]
+        rows.append((f"{label} whole", notice))
+    rows.append(("none", "the terms of the contract, provided that the following conditions are met"))
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    for row in licenses.find_licenses(docs).collect():
+        expected = [] if row["doc_id"] == "none" else [row["doc_id"].split()[0]]
+        assert [n["label"] for n in row["notices"]] == expected, row["doc_id"]
+
+
 def test_packing_places_every_token_once(spark, docs, empty):
     tokenizer = bpe.Tokenizer(spark)
     encoded = docs.where("text is not null").dropDuplicates(["doc_id"])
