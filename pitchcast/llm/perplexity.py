@@ -11,6 +11,12 @@ middle half of all documents sets a band on the logarithm of perplexity, three t
 on either side. Documents outside the band of their language are rejected, so a language
 without outliers loses none. The band is wider for short texts, whose perplexity varies more.
 
+Noise made of usual letters has a usual perplexity by characters. So the words and their order are
+judged as well, by a model that grows with the texts (``word_order``). Only its upper side counts,
+as copies of other texts have a low perplexity and are no noise. The edge is as far above the upper
+quarter as three times the distance from there to the median, both for the language and for its
+texts of about the same length; the higher of the two holds.
+
 A null text has no words. Documents of a null language share a band. A text without any
 character has no perplexity; it is rejected for its lack of words.
 """
@@ -25,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcast.llm import wordhash
+from pitchcast.llm import word_order, wordhash
 from pitchcast.llm.tables import DOCUMENTS, read_table, settled
 
 LEAST_WORDS = 10
@@ -178,28 +184,44 @@ def _measured(spark: SparkSession, model: Model, text: Column) -> Column:
     return measure_texts(text)
 
 
+def _word_edge(quarters: str) -> Column:
+    """The highest usual ``word_log_ppl`` for its median and upper quarter."""
+    middle, upper = F.col(quarters)[0], F.col(quarters)[1]
+    return upper + F.greatest(BAND_WIDTH * (upper - middle), F.lit(LEAST_MARGIN))
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang") -> DataFrame:
-    """Per document: its measures, ``log_ppl``, ``base_failed`` and the verdict ``kept``.
+    """Per document: its measures, ``log_ppl``, ``word_log_ppl``, ``base_failed`` and the
+    verdict ``kept``.
 
     ``text_hash`` is the ``xxhash64`` of the text, to tell rows of the same id apart.
     """
     model = train(docs, text_col)
-    scored = settled(docs.select(
+    words = word_order.word_perplexities(docs, F.col(text_col))
+    scored = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
         F.xxhash64(F.col(text_col)).alias("text_hash"),
         _measured(docs.sparkSession, model, F.col(text_col)).alias("m")).select(
-            "doc_id", "lang", "text_hash", "m.*"))
+            "doc_id", "lang", "text_hash", "m.*")
+    scored = settled(scored.join(words, "text_hash", "left").withColumn(
+        "length_class", F.floor(F.log2(F.col("n_words") + 1))))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     quarters = F.percentile_approx("log_ppl", F.array(F.lit(0.25), F.lit(0.75)), 1000)
-    bands = scored.groupBy(F.col("lang").alias("band_lang")).agg(quarters.alias("q"))
+    upper_half = F.percentile_approx("word_log_ppl", F.array(F.lit(0.5), F.lit(0.75)), 1000)
+    bands = scored.groupBy(F.col("lang").alias("band_lang")).agg(
+        quarters.alias("q"), upper_half.alias("of_lang"))
+    lengths = scored.groupBy("lang", "length_class").agg(upper_half.alias("of_length"))
     margin = (F.greatest(BAND_WIDTH * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_MARGIN))
               + SHORT_TEXT_MARGIN / F.sqrt(F.greatest("n_chars", F.lit(1))))
     inside = F.col("log_ppl").between(F.col("q")[0] - margin, F.col("q")[1] + margin)
-    return scored.join(bands, F.col("lang") == F.col("band_lang"), "left").select(
+    usual = F.col("word_log_ppl") <= F.greatest(_word_edge("of_lang"), _word_edge("of_length"))
+    return scored.join(lengths, ["lang", "length_class"], "left").join(
+        bands, F.col("lang") == F.col("band_lang"), "left").select(
         "doc_id", *_MEASURES, failed.alias("base_failed"),
-        (~failed & F.coalesce(inside, F.lit(False))).alias("kept"), "log_ppl", "text_hash")
+        (~failed & F.coalesce(inside & usual, F.lit(False))).alias("kept"), "log_ppl", "text_hash",
+        "word_log_ppl")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

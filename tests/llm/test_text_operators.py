@@ -223,6 +223,27 @@ def test_rule_measures_by_brute_force(docs, empty):
     assert perplexity.judge(empty.withColumn("lang", empty["spans"])).count() == 0
 
 
+def test_shuffled_and_unknown_words_are_rejected(spark):
+    # Made up for the test: texts in which one of five words follows each word, and noise.
+    rng = np.random.default_rng(4)
+
+    def chain() -> list[str]:
+        return [f"w{i}" for i in np.cumsum(rng.integers(1, 6, 80)) % 60]
+
+    def unknown() -> list[str]:
+        return [f"w{i}" for i in rng.integers(100, 10**6, 80)]
+
+    texts = [chain() for _ in range(300)] + [rng.permutation(chain()).tolist() for _ in range(8)]
+    texts += [unknown() for _ in range(8)]
+    docs = spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    judged = [r for r in perplexity.judge(docs).collect() if not r["base_failed"]]
+    good = [r["kept"] for r in judged if r["doc_id"] < 300]
+    bad = [r["kept"] for r in judged if r["doc_id"] >= 300]
+    assert len(bad) > 12 and not any(bad)
+    assert sum(good) > 0.97 * len(good)
+
+
 def test_model_chances_sum_to_one():
     codes, counts = np.unique(np.concatenate([perplexity.trigrams(t) for t in (
         "the cat sat on the mat", "a dog ran to the cat")]), return_counts=True)
