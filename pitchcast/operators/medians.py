@@ -105,9 +105,9 @@ def _ranked_medians(long: DataFrame, keys: list[str], names: list[str],
     return _pivot(per_metric, keys, names, counts)
 
 
-# Just above one half: for any group under ten million values this rank lands on
-# the upper middle value, while 0.5 lands on the lower one.
-_UPPER_MIDDLE = 0.5000001
+# Just above one half: for groups of up to 2^50 values this rank lands on the upper
+# middle value, while 0.5 lands on the lower one.
+_UPPER_MIDDLE = 0.5 + 2.0 ** -50
 
 
 def approx_medians(df: DataFrame, keys: list[str], values: dict[str, str],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitchcast.operators.leaderboard import leaderboard
-from pitchcast.operators.medians import approx_medians, exact_medians
+from pitchcast.operators.medians import _UPPER_MIDDLE, approx_medians, exact_medians
 
 
 @settings(max_examples=15, deadline=None)
@@ -81,3 +82,8 @@ def test_approx_median_is_an_element_near_the_middle(spark):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
     m = approx_medians(df, ["g"], {"m": "v"}).first().m
     assert values[int(0.49 * 1001) - 1] <= m <= values[int(0.51 * 1001)]
+
+
+def test_upper_middle_rank_does_not_depend_on_the_group_size():
+    for size in [2, 3, 10, 1001, 10**7, 10**8 + 2, 10**12 + 1, 10**14]:
+        assert math.ceil(_UPPER_MIDDLE * size) == size // 2 + 1
