@@ -173,7 +173,9 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     blocks = queries.groupBy(F.size("vector").alias("size"),
                              F.pmod(F.xxhash64("id"), F.lit(count)).alias("block")).agg(
         F.collect_list("id").alias("query_ids"), F.collect_list("vector").alias("query_vectors"))
-    found = index.join(blocks, "size").groupBy("shard", "size", "block").applyInPandas(
+    # Joined by block as well, as all vectors may have one size.
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    found = index.withColumn("block", every).join(blocks, ["size", "block"]).groupBy("shard", "size", "block").applyInPandas(
         search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

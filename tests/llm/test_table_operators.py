@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 
 import numpy as np
 
@@ -32,6 +33,16 @@ def test_neighbours_recall_and_ties(spark):
     assert first.id.tolist() == list(range(100, 110))
 
 
+def test_neighbour_search_spreads_over_query_blocks(spark, monkeypatch):
+    rows = [(i, [float(i), 1.0]) for i in range(60)]
+    known = spark.createDataFrame(rows, "id long, vector array<float>")
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    found = neighbours.nearest(neighbours.index_vectors(known, 2), known, 1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*block#\d+L? = block#\d+", plan)
+    assert sorted(r["query_id"] for r in found.collect()) == list(range(60))
+
+
 def test_archive_round_trip(spark, tmp_path):
     # Made up for the test, with the marks that separate records inside a payload.
     pages = [(3, "http://a/\n", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""),
