@@ -7,6 +7,8 @@ object yields null text; coercion then applies the feed's defaults.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,13 +45,16 @@ def value_text(value: Column | str = "value") -> Column:
 def fields(schema: T.StructType, value: Column | str = "value") -> Column:
     """Parse a record value into the given all-text struct; null unless it is one JSON object.
 
-    As with feed lines, the value is parsed in an array before a mark, here a record of a
-    club of that name, so text after the object does not go unnoticed.
+    As with feed lines, the value is parsed in an array before a mark, here a record that has
+    it in the schema's first field, so text after the object does not go unnoticed.
     """
-    wrapped = F.concat(F.lit("["), value_text(value), F.lit(f',{{"Squadra":"{END_MARK}"}}]'))
+    first = schema.fieldNames()[0]
+    mark = json.dumps({first: END_MARK}, ensure_ascii=False)
+    wrapped = F.concat(F.lit("["), value_text(value), F.lit(f",{mark}]"))
     parsed = F.from_json(wrapped, T.ArrayType(schema))
     return F.transform(F.array(parsed), lambda a: F.when(
-        (F.size(a) == 2) & (F.get(a, F.lit(1))["Squadra"] == END_MARK), F.get(a, F.lit(0))))[0]
+        (F.size(a) == 2) & (F.get(a, F.lit(1)).getField(first) == END_MARK),
+        F.get(a, F.lit(0))))[0]
 
 
 def text_fields(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
