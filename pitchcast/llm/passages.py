@@ -35,6 +35,9 @@ from pitchcast.llm.tables import DOCUMENTS, read_table
 from pitchcast.llm.wordhash import mix
 
 GRAM = 16
+# Odd multipliers that join two strings of 1, 2, 4 and 8 bytes.
+_FACTORS = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F,
+                                 0x165667B19E3779F9, 0xD6E8FEB86659FD93)))
 LENGTH = 50
 # Bytes looked at together: long texts are cut into overlapping pieces of this size.
 PIECE = 1 << 20
@@ -71,11 +74,10 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The hash and place of every anchor in ``data``, and its first and last window's start."""
-    grams = data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    step = 1
-    while step < GRAM:
-        grams = mix(grams[:-step] * np.uint64(3) + grams[step:])
-        step *= 2
+    grams = data.astype(np.uint64)
+    for level, factor in enumerate(_FACTORS):
+        grams = grams[:-1 << level] * factor + grams[1 << level:]
+    grams = mix(grams)
     place = np.arange(len(grams), dtype=np.uint64)
     least = (grams >> _PLACE_BITS << _PLACE_BITS) | place
     span, covered = length - GRAM + 1, 1
@@ -282,6 +284,8 @@ def _compare_segments(length: int, buckets: int):
 
 
 def _digest(length: int, keep_text: bool):
+    columns = np.arange(length - GRAM + 1)
+
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -290,11 +294,10 @@ def _digest(length: int, keep_text: bool):
                 removed, spans, kept = 0, 0, text
                 if len(found):
                     places, windows = found.reshape(-1, 2).T
-                    edges = np.zeros(len(text) + 1, np.int32)
-                    for column in range(length - GRAM + 1):
-                        starts = places[(windows >> np.int64(column)) & 1 == 1] - length + GRAM + column
-                        np.add.at(edges, starts, 1)
-                        np.add.at(edges, starts + length, -1)
+                    anchor, column = np.nonzero(windows[:, None] >> columns & 1)
+                    starts = places[anchor] - length + GRAM + column
+                    edges = np.bincount(starts, minlength=len(text) + 1)
+                    edges -= np.bincount(starts + length, minlength=len(text) + 1)
                     gone = np.cumsum(edges[:-1]) > 0
                     removed = int(gone.sum())
                     spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
