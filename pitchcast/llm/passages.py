@@ -46,7 +46,8 @@ _PLACE_BITS = np.uint64(22)
 # No UTF-8 text holds this byte. It fills a segment up to its full width.
 _BLANK = 0xFF
 _LAST_ID = np.iinfo(np.int64).max
-_PACKED = "bucket int, answer boolean, key long, grams binary, owners binary, ids binary, segments binary"
+_PACKED = ("bucket int, answer boolean, key long, grams binary, places binary, segments binary, "
+           "owners binary, documents binary")
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,18 +96,33 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return grams[named[new]], named[new], windows[new], windows[last]
 
 
-def _ids(batch: pd.DataFrame) -> np.ndarray:
-    return batch["id"].to_numpy(np.int64)
+def _packed(batch: pd.DataFrame, owner: np.ndarray, grams: np.ndarray, chosen: np.ndarray,
+            buckets: int, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each bucket, with the chosen rows of the arrays in it, by anchor. ``owner``, a
+    row number in the batch, is stored as a place in a list of the keys and ids of its documents."""
+    bucket = (grams % np.uint64(buckets)).astype(np.int64)
+    chosen = chosen[np.lexsort((grams[chosen], bucket[chosen]))]
+    numbers, starts = np.unique(bucket[chosen], return_index=True)
+    parts = np.split(chosen, starts[1:]) if len(numbers) else []
+    known = batch[["key", "id"]].to_numpy(np.int64)
+    listed = [np.unique(owner[p], return_inverse=True) for p in parts]
+    return pd.DataFrame({
+        "bucket": numbers.astype(np.int32), "answer": False, "key": 0,
+        "owners": [at.astype(np.uint32).tobytes() for _, at in listed],
+        "documents": [known[own].tobytes() for own, _ in listed]} | {
+        name: [values[p].tobytes() for p in parts]
+        for name, values in {"grams": grams, **columns}.items()}, columns=_names(_PACKED))
+
+
+def _column(packed: pd.DataFrame, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed[name]), kind)
 
 
-def _packed(bucket: np.ndarray, order: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One row for each bucket, with the chosen rows of the arrays in it."""
-    order = order[np.argsort(bucket[order], kind="stable")]
-    numbers, starts = np.unique(bucket[order], return_index=True)
-    parts = np.split(order, starts[1:]) if len(numbers) else []
-    return pd.DataFrame({"bucket": numbers.astype(np.int32), "answer": False, "key": 0} | {
-        name: [np.ascontiguousarray(values[p]).tobytes() for p in parts]
-        for name, values in columns.items()}, columns=_names(_PACKED))
+def _documents(packed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and ids of the documents that the packed arrays' rows belong to."""
+    return np.concatenate([
+        np.frombuffer(documents, np.int64).reshape(-1, 2)[np.frombuffer(owners, np.uint32)]
+        for owners, documents in zip(packed["owners"], packed["documents"])]).T
 
 
 def _names(schema: str) -> list[str]:
@@ -133,39 +149,33 @@ def _find_anchors(length: int, buckets: int):
                 part = np.searchsorted(bounds[:, 0], places, "right") - 1
                 found.append((grams, parts[part, 0]))
             grams, owner = (np.concatenate(x) for x in zip(*found))
-            keys, ids = batch["key"].to_numpy(np.int64)[owner], _ids(batch)[owner]
+            ids = batch["id"].to_numpy(np.int64)[owner]
             order = np.lexsort((ids, grams))
-            grams, keys, ids = grams[order], keys[order], ids[order]
+            grams, owner, ids = grams[order], owner[order], ids[order]
             starts = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
             if not len(starts):
                 continue
             ends = np.append(starts[1:], len(grams)) - 1
             shared = ids[starts] != ids[ends]
             told = np.repeat(shared, ends - starts + 1)
-            yield _answers(keys[told], grams[told], buckets)
+            yield _answers(batch["key"].to_numpy(np.int64)[owner[told]], grams[told], buckets)
             # An anchor that is known to be shared is marked by two different ids.
             picked = np.concatenate([starts, ends[shared]])
-            yield _packed((grams % np.uint64(buckets)).astype(np.int64), picked,
-                          {"grams": grams, "owners": keys, "ids": ids})
+            yield _packed(batch, owner, grams, picked, buckets)
     return find
 
 
-def _joined_column(packed: pd.DataFrame, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed[name]), kind)
-
-
 def _share_anchors(buckets: int):
     """Answers the documents whose anchors others have too."""
 
     def share(rows: pd.DataFrame) -> pd.DataFrame:
         done = rows["answer"]
         packed = rows[~done]
-        grams, keys, ids = (_joined_column(packed, name, kind) for name, kind in (
-            ("grams", np.uint64), ("owners", np.int64), ("ids", np.int64)))
+        if not len(packed):
+            return rows
+        grams, (keys, ids) = _column(packed, "grams", np.uint64), _documents(packed)
         order = np.lexsort((ids, grams))
         grams, keys, ids = grams[order], keys[order], ids[order]
-        if not len(grams):
-            return rows[done]
         starts = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
         ends = np.append(starts[1:], len(grams)) - 1
         told = np.repeat(ids[starts] != ids[ends], ends - starts + 1)
@@ -213,7 +223,7 @@ def _cut_segments(length: int, buckets: int):
             grams, owner, places, windows, segments = (np.concatenate(x) for x in zip(*found))
             if not len(grams):
                 continue
-            keys, ids = batch["key"].to_numpy(np.int64)[owner], _ids(batch)[owner]
+            keys, ids = batch[["key", "id"]].to_numpy(np.int64)[owner].T
             like = mix(_row_hashes(segments) ^ grams)
             order = np.lexsort((ids, like))
             starts = np.flatnonzero(np.diff(like[order], prepend=~like[order][:1]))
@@ -221,9 +231,8 @@ def _cut_segments(length: int, buckets: int):
             later = (ids[order] > ids[first]) & (segments[order] == segments[first]).all(axis=1)
             late, rest = order[later], order[~later]
             yield _answers(keys[late], np.column_stack([places[late], windows[late]]), buckets)
-            yield _packed((grams % np.uint64(buckets)).astype(np.int64), rest, {
-                "grams": grams, "owners": np.column_stack([keys, places]), "ids": ids,
-                "segments": segments})
+            yield _packed(batch, owner, grams, rest, buckets, segments=segments,
+                          places=places.astype(np.uint32))
     return cut
 
 
@@ -272,14 +281,14 @@ def _compare_segments(length: int, buckets: int):
         done = rows["answer"]
         packed = rows[~done]
         if not len(packed):
-            return rows[done]
-        owners = _joined_column(packed, "owners", np.int64).reshape(-1, 2)
-        windows = known_windows(
-            _joined_column(packed, "grams", np.uint64), _joined_column(packed, "ids", np.int64),
-            _joined_column(packed, "segments", np.uint8).reshape(-1, width), length)
+            return rows
+        keys, ids = _documents(packed)
+        windows = known_windows(_column(packed, "grams", np.uint64), ids,
+                                _column(packed, "segments", np.uint8).reshape(-1, width), length)
         hit = windows != 0
+        places = _column(packed, "places", np.uint32).astype(np.int64)
         return pd.concat([rows[done], _answers(
-            owners[hit, 0], np.column_stack([owners[hit, 1], windows[hit]]), buckets)])
+            keys[hit], np.column_stack([places[hit], windows[hit]]), buckets)])
     return compare
 
 
