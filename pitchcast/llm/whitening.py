@@ -74,21 +74,25 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _summed(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all blocks of ``part``, which makes an array of ``size`` numbers of each."""
+    """The sum over all blocks of ``part``, which makes an array of ``size`` numbers of each.
+    Every task adds up its own blocks; one more adds up the tasks' sums as they come in."""
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, any_ = np.zeros(size), False
+        total = np.zeros(size)
         for batch in batches:
             for rows, x in zip(batch["rows"], batch["x"]):
-                total, any_ = total + part(np.frombuffer(x, np.int64).reshape(rows, -1)), True
-        if any_:
-            yield pd.DataFrame({"at": np.arange(size), "value": total})
+                total = total + part(np.frombuffer(x, np.int64).reshape(rows, -1))
+        yield pd.DataFrame({"total": [total.tobytes()]})
 
-    summed = blocks.mapInPandas(parts, "at int, value double").groupBy("at").agg(F.sum("value"))
-    result = np.zeros(size)
-    for at, value in summed.collect():
-        result[at] = value
-    return result
+    def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size)
+        for batch in batches:
+            for sums in batch["total"]:
+                total = total + np.frombuffer(sums)
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    sums = blocks.mapInPandas(parts, "total binary").repartition(1)
+    return np.frombuffer(sums.mapInPandas(together, "total binary").first()["total"]).copy()
 
 
 def _orthonormal(vectors: np.ndarray, to: np.ndarray) -> np.ndarray:
