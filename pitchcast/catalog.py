@@ -10,6 +10,7 @@ TEAM_MESSAGES = "team_messages"
 PLAYER_MESSAGES = "player_messages"
 FEATURE_DUMP = "feature_dump"
 PREDICTION_DOCS = "prediction_docs"
+PREDICTION_WRITES = "prediction_writes"
 
 
 def table_path(folder: str, name: str) -> str:

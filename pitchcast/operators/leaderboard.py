@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchcast.operators.medians import approx_medians, exact_medians
+from pitchcast.session import ensure_checkpoint_dir
 
 LEADERBOARD_COLUMNS = ["rank", "player", "is_other", "median_predicted", "median_actual"]
 
@@ -96,3 +97,29 @@ def top_per_group(rows: DataFrame, group: str, key: str, predicted: str, actual:
                                           F.col(key).asc())
     return (medians.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
+
+
+def leaderboards_by(rows: DataFrame, group: str, key: str, predicted: str, actual: str,
+                    k: int = 10) -> DataFrame:
+    """The leaderboard of every ``group`` (such as a day), all in one plan.
+
+    Per group its top ``k`` keys by median ``predicted``, and one "Other" row over the group's
+    remaining rows unless there are none. The ranking window sees one row per group and key, and
+    each task hands on only the ``k`` best of a group. All "Other" medians are selected together,
+    by rank, so a group with most of the rows does not end up in one task.
+    """
+    used = rows.where(F.col(key).isNotNull() & F.col(predicted).isNotNull()).select(
+        F.col(group), F.col(key).alias("player"), F.col(predicted).alias("predicted"),
+        F.col(actual).alias("actual"))
+    values = {"median_predicted": "predicted", "median_actual": "actual"}
+    best = Window.partitionBy(group).orderBy(F.desc("median_predicted"), "player")
+    top = (exact_medians(used, [group, "player"], values)
+           .withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+           .withColumn("is_other", F.lit(False)))
+    ensure_checkpoint_dir(rows.sparkSession)
+    top = top.checkpoint()  # read twice
+    rest = used.join(top.select(group, "player"), [group, "player"], "left_anti")
+    other = exact_medians(rest, [group], values).withColumns({
+        "rank": F.lit(None).cast("int"), "player": F.lit(None).cast("string"),
+        "is_other": F.lit(True)})
+    return top.unionByName(other).select(group, *LEADERBOARD_COLUMNS)
