@@ -24,6 +24,7 @@ not match each other. Other columns are not read, so their names cannot clash.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +42,7 @@ _FACTORS = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F,
 LENGTH = 50
 # Bytes looked at together: long texts are cut into overlapping pieces of this size.
 PIECE = 1 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
 _PLACE_BITS = np.uint64(22)
 # No UTF-8 text holds this byte. It fills a segment up to its full width.
 _BLANK = 0xFF
@@ -108,20 +109,35 @@ def _packed(batch: pd.DataFrame, owner: np.ndarray, grams: np.ndarray, chosen: n
     listed = [np.unique(owner[p], return_inverse=True) for p in parts]
     return pd.DataFrame({
         "bucket": numbers.astype(np.int32), "answer": False, "key": 0,
-        "owners": [at.astype(np.uint32).tobytes() for _, at in listed],
-        "documents": [known[own].tobytes() for own, _ in listed]} | {
-        name: [values[p].tobytes() for p in parts]
-        for name, values in {"grams": grams, **columns}.items()}, columns=_names(_PACKED))
+        "owners": [_planes(at.astype(np.uint32)) for _, at in listed],
+        "documents": [known[own].tobytes() for own, _ in listed],
+        "grams": [_planes(np.diff(grams[p], prepend=np.uint64(0))) for p in parts]} | {
+        name: [_planes(values[p]) for p in parts] for name, values in columns.items()},
+        columns=_names(_PACKED))
 
 
-def _column(packed: pd.DataFrame, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed[name]), kind)
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second bytes and so on: small values leave long
+    runs of zeros, which the shuffle's compression removes. Text is compressed here, as that
+    needs to look further back."""
+    if values.ndim == 2:
+        return zlib.compress(values.tobytes(), 1)
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _grams(packed: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.cumsum(_from_planes(g, np.uint64)) for g in packed["grams"]])
 
 
 def _documents(packed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The keys and ids of the documents that the packed arrays' rows belong to."""
     return np.concatenate([
-        np.frombuffer(documents, np.int64).reshape(-1, 2)[np.frombuffer(owners, np.uint32)]
+        np.frombuffer(documents, np.int64).reshape(-1, 2)[_from_planes(owners, np.uint32)]
         for owners, documents in zip(packed["owners"], packed["documents"])]).T
 
 
@@ -173,7 +189,7 @@ def _share_anchors(buckets: int):
         packed = rows[~done]
         if not len(packed):
             return rows
-        grams, (keys, ids) = _column(packed, "grams", np.uint64), _documents(packed)
+        grams, (keys, ids) = _grams(packed), _documents(packed)
         order = np.lexsort((ids, grams))
         grams, keys, ids = grams[order], keys[order], ids[order]
         starts = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
@@ -283,10 +299,10 @@ def _compare_segments(length: int, buckets: int):
         if not len(packed):
             return rows
         keys, ids = _documents(packed)
-        windows = known_windows(_column(packed, "grams", np.uint64), ids,
-                                _column(packed, "segments", np.uint8).reshape(-1, width), length)
+        segments = np.frombuffer(b"".join(map(zlib.decompress, packed["segments"])), np.uint8)
+        windows = known_windows(_grams(packed), ids, segments.reshape(-1, width), length)
         hit = windows != 0
-        places = _column(packed, "places", np.uint32).astype(np.int64)
+        places = np.concatenate([_from_planes(p, np.uint32) for p in packed["places"]]).astype(np.int64)
         return pd.concat([rows[done], _answers(
             keys[hit], np.column_stack([places[hit], windows[hit]]), buckets)])
     return compare
