@@ -98,15 +98,21 @@ def clean_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_labels() -> Column:
-    """The leaf header with a distinct name for each column: a blank one is called
-    ``unnamed``, and repeated names get ``.1``, ``.2`` suffixes, as a CSV reader would give."""
-    names = F.transform(F.coalesce(leaf_header(), F.array().cast("array<string>")),
-                        lambda n: F.coalesce(n, F.lit("unnamed")))
-
-    def label(name: Column, i: Column) -> Column:
-        earlier = F.size(F.filter(F.slice(names, F.lit(1), i), lambda n: n == name))
-        return F.when(earlier == 0, name).otherwise(F.concat_ws(".", name, earlier))
-    return F.transform(names, label)
+    """The leaf header with a distinct name for each column: a blank one is called ``unnamed``,
+    and a repeated name gets the first suffix ``.1``, ``.2`` and so on that makes a new one."""
+    header = F.transform(F.coalesce(leaf_header(), F.array().cast("array<string>")),
+                         lambda n: F.coalesce(n, F.lit("unnamed")))
+
+    def add(names: Column, labels: Column, name: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(1), 2 * F.size(names)),
+                               lambda i: F.concat_ws(".", name, i))
+        new = F.filter(suffixed, lambda s: ~F.array_contains(names, s)
+                       & ~F.array_contains(labels, s))
+        return F.array_append(labels, F.when(F.array_contains(labels, name), F.get(new, 0))
+                              .otherwise(name))
+
+    return F.transform(F.array(header), lambda names: F.aggregate(
+        names, F.array().cast("array<string>"), lambda labels, name: add(names, labels, name)))[0]
 
 
 def extract_any_stat_table(spark: SparkSession, folder: str,

@@ -11,7 +11,7 @@ Rules: the first ``<table>`` with the wanted ``id`` that is not inside an HTML
 comment is used; header rows come from ``<thead>``, else from the leading rows
 made only of ``<th>``; body rows are the ``<tbody>`` rows (or bare rows) then
 the ``<tfoot>`` rows; rows styled ``display:none`` are skipped; ``colspan``
-repeats a cell across its columns and ``rowspan`` down its rows; a table on a
+repeats a cell across its columns and ``rowspan`` down the rows of its section; a table on a
 cut-off page keeps the rows that were read; cell text has
 entities decoded, tags removed and white space collapsed, and empty text is
 null; short rows are padded with nulls to the header width.
@@ -23,6 +23,7 @@ import re
 import sys
 from functools import reduce
 from html.parser import HTMLParser
+from itertools import groupby
 from operator import or_
 
 import pandas as pd
@@ -72,7 +73,8 @@ class _TableReader(HTMLParser):
         self.done = False
         self.depth = 0            # nesting depth of tables inside the target
         self.section = "body"     # thead, tbody, tfoot or body (no section)
-        self.rows = []            # (section, hidden, [(text, is_th, colspan, rowspan)])
+        self.group = 0            # number of section starts and ends so far
+        self.rows = []            # (section, group, hidden, [(text, is_th, colspan, rowspan)])
         self.row = None
         self.cell = None
         self.hidden_depth = 0
@@ -93,13 +95,14 @@ class _TableReader(HTMLParser):
             return
         hidden = bool(_HIDDEN.search(a.get("style") or ""))
         if tag in ("thead", "tbody", "tfoot"):
-            self.section = tag
+            self.end_row()
+            self.section, self.group = tag, self.group + 1
         elif tag == "tr":
             self.end_row()
-            self.row = (self.section, hidden, [])
+            self.row = (self.section, self.group, hidden, [])
         elif tag in ("td", "th"):
             if self.row is None:
-                self.row = (self.section, False, [])
+                self.row = (self.section, self.group, False, [])
             self._close_cell()
             self.cell = ([], tag == "th", _span(a, "colspan"), _span(a, "rowspan"))
         elif tag == "br" and self.cell is not None:
@@ -123,7 +126,7 @@ class _TableReader(HTMLParser):
             self.end_row()
         elif tag in ("thead", "tbody", "tfoot"):
             self.end_row()
-            self.section = "body"
+            self.section, self.group = "body", self.group + 1
 
     def handle_data(self, data):
         if self.cell is not None and not self.done:
@@ -133,7 +136,7 @@ class _TableReader(HTMLParser):
         if self.cell is not None and self.row is not None:
             parts, is_th, colspan, rowspan = self.cell
             text = _SPACE.sub(" ", "".join(parts)).strip()
-            self.row[2].append((text or None, is_th, colspan, rowspan))
+            self.row[3].append((text or None, is_th, colspan, rowspan))
         self.cell = None
 
     def end_row(self):
@@ -166,6 +169,18 @@ def _expand(rows):
     return out
 
 
+def _grid(rows):
+    """``(hidden, cells)`` of the rows that have cells of their own. A cell spans rows of its
+    section only, and an empty row counts as one of them."""
+    grid = []
+    for _, section in groupby(rows, key=lambda r: r[1]):
+        section = list(section)
+        for (_, _, hidden, own), cells in zip(section, _expand([r[3] for r in section])):
+            if own:
+                grid.append((hidden, cells))
+    return grid
+
+
 def read_table(html: str, table_id: str):
     """Return ``(header_rows, body_rows)`` of the first matching table, or
     ``None`` when the page has no such table outside comments."""
@@ -178,27 +193,20 @@ def read_table(html: str, table_id: str):
     reader.end_row()  # a page cut off inside the table leaves its last row open
     if not reader.found:
         return None
-    rows = [r for r in reader.rows if r[2]]
+    rows = reader.rows
     head = [r for r in rows if r[0] == "thead"]
-    if head:
+    if any(r[3] for r in head):
         rest = [r for r in rows if r[0] != "thead"]
     else:
         n = 0
-        while n < len(rows) and all(c[1] for c in rows[n][2]):
+        while n < len(rows) and all(c[1] for c in rows[n][3]):
             n += 1
         head, rest = rows[:n], rows[n:]
     body = [r for r in rest if r[0] != "tfoot"] + [r for r in rest if r[0] == "tfoot"]
-    header_grid = _expand([r[2] for r in head])
-    expanded = _expand([r[2] for r in body])
+    header_grid = [cells for _, cells in _grid(head)]
     width = max((len(h) for h in header_grid), default=0)
-    kept = []
-    for (section, hidden, _), cells in zip(body, expanded):
-        if hidden:
-            continue
-        if len(cells) < width:
-            cells = cells + [None] * (width - len(cells))
-        kept.append(cells)
-    return header_grid, kept
+    return header_grid, [cells + [None] * (width - len(cells))
+                         for hidden, cells in _grid(body) if not hidden]
 
 
 def has_table(html: str, table_id: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pitchcast.operators.extraction import player_table, team_table
+from pitchcast.plans.extraction import extract_any_stat_table
 from pitchcast.sources.html_tables import read_table, table_rows, with_presence
 
 # A made-up stat page for the test: a commented-out decoy, a blank group
@@ -76,3 +77,22 @@ def test_a_cell_over_several_rows_keeps_its_column_past_a_short_row():
 def test_a_page_cut_off_inside_a_table_keeps_its_last_row():
     _, rows = read_table('<table id="t"><tr><th>a</th></tr><tr><td>1</td></tr><tr><td>2', "t")
     assert rows == [["1"], ["2"]]
+
+
+def test_a_cell_over_several_rows_ends_with_its_section_and_counts_empty_rows():
+    _, rows = read_table("""<table id="t"><thead><tr><th>a</th><th>b</th></tr></thead>
+        <tbody><tr><td rowspan="2">1</td><td>2</td></tr><tr></tr><tr><td>3</td><td>4</td></tr>
+        <tr><td rowspan="9">5</td><td>6</td></tr></tbody>
+        <tbody><tr><td>7</td><td rowspan="0">8</td></tr></tbody>
+        <tfoot><tr><td>9</td><td>10</td></tr></tfoot></table>""", "t")
+    assert rows == [["1", "2"], ["3", "4"], ["5", "6"], ["7", "8"], ["9", "10"]]
+
+
+def test_every_column_of_any_table_has_its_own_name(spark, tmp_path):
+    cells = "".join(f"<td>{i}</td>" for i in range(6))
+    page = ("<table id='t'><tr><th>x</th><th>x</th><th>x.1</th><th></th><th>x</th><th>unnamed</th>"
+            f"</tr><tr>{cells}</tr></table>")
+    _pages(spark, [(1, page)]).write.parquet(str(tmp_path / "stat_pages.parquet"))
+    row = extract_any_stat_table(spark, str(tmp_path), "t").first().asDict()
+    assert row == {"page_id": 1, "row_index": 0, "x": "0", "x.2": "1", "x.1": "2", "unnamed": "3",
+                   "x.3": "4", "unnamed.1": "5"}
