@@ -47,7 +47,7 @@ _PLACE_BITS = np.uint64(22)
 # No UTF-8 text holds this byte. It fills a segment up to its full width.
 _BLANK = 0xFF
 _LAST_ID = np.iinfo(np.int64).max
-_PACKED = ("bucket int, answer boolean, key long, grams binary, places binary, segments binary, "
+_PACKED = ("bucket int, answer boolean, grams binary, places binary, segments binary, "
            "owners binary, documents binary")
 
 
@@ -108,7 +108,7 @@ def _packed(batch: pd.DataFrame, owner: np.ndarray, grams: np.ndarray, chosen: n
     known = batch[["key", "id"]].to_numpy(np.int64)
     listed = [np.unique(owner[p], return_inverse=True) for p in parts]
     return pd.DataFrame({
-        "bucket": numbers.astype(np.int32), "answer": False, "key": 0,
+        "bucket": numbers.astype(np.int32), "answer": False,
         "owners": [_planes(at.astype(np.uint32)) for _, at in listed],
         "documents": [known[own].tobytes() for own, _ in listed],
         "grams": [_planes(np.diff(grams[p], prepend=np.uint64(0))) for p in parts]} | {
@@ -146,12 +146,25 @@ def _names(schema: str) -> list[str]:
 
 
 def _answers(keys: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame:
-    """One row for each key, with its values; it passes through the next step as it is."""
+    """One row for each bucket of documents, with their keys and a value for each. It passes
+    through the step after this one as it is."""
+    bucket = keys % buckets
+    order = np.lexsort((keys, bucket))
+    numbers, starts = np.unique(bucket[order], return_index=True)
+    parts = np.split(order, starts[1:]) if len(numbers) else []
+    return pd.DataFrame({"bucket": numbers.astype(np.int32), "answer": True,
+                         "owners": [keys[p].tobytes() for p in parts],
+                         "grams": [values[p].tobytes() for p in parts]}, columns=_names(_PACKED))
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """All values for each document of a bucket, in one row."""
+    keys = np.frombuffer(b"".join(rows["owners"]), np.int64)
+    values = np.frombuffer(b"".join(rows["grams"]), np.int64).reshape(len(keys), -1)
     order = np.argsort(keys, kind="stable")
     own, starts = np.unique(keys[order], return_index=True)
-    parts = np.split(values[order], starts[1:]) if len(own) else []
-    return pd.DataFrame({"bucket": (own % buckets).astype(np.int32), "answer": True, "key": own,
-                         "grams": [p.tobytes() for p in parts]}, columns=_names(_PACKED))
+    return pd.DataFrame({"key": own, "answers": [
+        p.tobytes() for p in np.split(values[order], starts[1:])]})
 
 
 def _find_anchors(length: int, buckets: int):
@@ -214,7 +227,7 @@ def _cut_segments(length: int, buckets: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shared = [np.unique(np.frombuffer(b"".join(s), np.uint64)) for s in batch["answers"]]
+            shared = [np.unique(np.frombuffer(s, np.uint64)) for s in batch["answers"]]
             found = []
             for data, bounds, parts in _pieces(batch["text"].tolist(), length):
                 grams, places, first, last = anchors(data, bounds, length)
@@ -315,7 +328,7 @@ def _digest(length: int, keep_text: bool):
         for batch in batches:
             rows = []
             for text, answers in zip(batch["text"], batch["answers"]):
-                found = np.frombuffer(b"".join(answers) if answers is not None else b"", np.int64)
+                found = np.frombuffer(answers or b"", np.int64)
                 removed, spans, kept = 0, 0, text
                 if len(found):
                     places, windows = found.reshape(-1, 2).T
@@ -353,7 +366,8 @@ def without_known_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     buckets = size // BUCKET_BYTES + 1
 
     def by_document(answers: DataFrame) -> DataFrame:
-        return answers.where("answer").groupBy("key").agg(F.collect_list("grams").alias("answers"))
+        return answers.where("answer").groupBy("bucket").applyInPandas(
+            _by_document, "key long, answers binary")
 
     shared = (rows.mapInPandas(_find_anchors(length, buckets), _PACKED)
               .groupBy("bucket").applyInPandas(_share_anchors(buckets), _PACKED))
