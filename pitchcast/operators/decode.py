@@ -8,6 +8,7 @@ object yields null text; coercion then applies the feed's defaults.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ PLAYER_SCHEMA = T.StructType([
 ])
 
 PARSE_FAILURE_TAG = "_jsonparsefailure"
+# Where a record stands in its topic.
+POSITION = ["offset", "partition"]
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -57,7 +60,7 @@ def fields(schema: T.StructType, value: Column | str = "value") -> Column:
         F.get(a, F.lit(0))))[0]
 
 
-def text_fields(records: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+def text_fields(records: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus the value parsed once into the all-text ``schema``
     as ``_f0``, ``_f1``, ... in field order.
 
@@ -70,22 +73,37 @@ def text_fields(records: DataFrame, schema: T.StructType, keep: list[str]) -> Da
                                   for i, f in enumerate(schema.fields)])
 
 
-def decode_team_records(records: DataFrame) -> DataFrame:
-    """Club records to ``offset, partition, team, played, team_ts``."""
-    t = text_fields(records, TEAM_SCHEMA, ["offset", "partition"])
+def _decoded(records: DataFrame, schema: T.StructType, keep: Sequence[str],
+             more: Sequence[str]) -> DataFrame:
+    """``keep`` columns, the schema's texts as ``_f0`` and so on, and the texts of the further
+    JSON fields ``more`` under their names."""
+    full = T.StructType(schema.fields + [T.StructField(name, T.StringType()) for name in more])
+    first = len(schema.fields)
+    return text_fields(records, full, keep).withColumnsRenamed(
+        {f"_f{first + i}": name for i, name in enumerate(more)})
+
+
+def decode_team_records(records: DataFrame, keep: Sequence[str] = POSITION,
+                        more: Sequence[str] = ()) -> DataFrame:
+    """Club records to ``team, played, team_ts``, after the record columns ``keep`` and before
+    the texts of the further JSON fields ``more``."""
+    t = _decoded(records, TEAM_SCHEMA, keep, more)
     return t.select(
-        "offset", "partition",
+        *keep,
         F.col("_f0").alias("team"),
         guarded_int("_f1").alias("played"),
         iso_timestamp("_f2").alias("team_ts"),
+        *more,
     )
 
 
-def decode_player_records(records: DataFrame) -> DataFrame:
-    """Player records to typed snapshots; the player's own PG is ignored."""
-    t = text_fields(records, PLAYER_SCHEMA, ["offset", "partition"])
+def decode_player_records(records: DataFrame, keep: Sequence[str] = POSITION,
+                          more: Sequence[str] = ()) -> DataFrame:
+    """Player records to typed snapshots; the player's own PG is ignored. ``keep`` and ``more``
+    are as for club records."""
+    t = _decoded(records, PLAYER_SCHEMA, keep, more)
     return t.select(
-        "offset", "partition",
+        *keep,
         F.col("_f0").alias("player"),
         F.col("_f1").alias("role"),
         F.col("_f2").alias("team"),
@@ -94,4 +112,5 @@ def decode_player_records(records: DataFrame) -> DataFrame:
         guarded_float("_f5").alias("xg"),
         guarded_float("_f6").alias("xag"),
         iso_timestamp("_f7").alias("player_ts"),
+        *more,
     )

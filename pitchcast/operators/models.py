@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,10 @@ MODEL_SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+# Share of the features' variance that must remain when one is explained by the other.
+COLLINEAR = 1e-12
+
+
 class EmptyTrainingSet(ValueError):
     """No row qualifies for fitting a target."""
 
@@ -96,6 +100,27 @@ def training_rows(features: DataFrame, target: Target, played: str = "played") -
         season_projection(target.actual, target.expected, played).alias("label"))
 
 
+def fit_statistics(features: DataFrame, targets, played: str = "played") -> dict[str, Row]:
+    """Per target the number of usable ``rows`` and how their two features vary, in one pass."""
+    def of(t: Target) -> Column:
+        ok = usable(t, played)
+        actual = F.when(ok, F.col(t.actual).cast("double"))
+        rate = F.when(ok, per_match_rate(t.expected, played))
+        return F.struct(F.count(actual).alias("rows"), F.var_pop(actual).alias("actual"),
+                        F.var_pop(rate).alias("rate"), F.covar_pop(actual, rate).alias("both"))
+
+    return features.agg(*(of(t).alias(t.name) for t in targets)).first().asDict()
+
+
+def has_unique_fit(statistics: Row) -> bool:
+    """Whether least squares have a single solution: there are rows, and neither feature is
+    constant or follows from the other."""
+    if not statistics["rows"]:
+        return False
+    product = statistics["actual"] * statistics["rate"]
+    return product > 0 and product - statistics["both"] ** 2 > COLLINEAR * product
+
+
 def fit(features: DataFrame, target: Target, played: str = "played") -> FittedModel:
     """Ordinary least squares with intercept of the label on (actual, rate).
 

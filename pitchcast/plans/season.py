@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pitchcast.functions.rates import TARGETS
 from pitchcast.functions.times import utc_month
 from pitchcast.operators import models
+from pitchcast.operators.decode import POSITION, decode_player_records, decode_team_records
+from pitchcast.operators.features import join_features
 from pitchcast.plans import sql_fragments as sq
-from pitchcast.plans.messages import decode_player_messages, decode_team_messages
+from pitchcast.plans.messages import (decode_player_messages, decode_team_messages,
+                                      player_records, team_records)
 from pitchcast.plans.training import dump_features, fit_models, score_rows
+from pitchcast.session import run_dir
+from pitchcast.streaming.season import SeasonPaths, play_season
 
 HEADER_PLAYER = "Giocatore"
 # A club that played fewer matches has not finished its season.
@@ -81,6 +86,18 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_errors(score_rows(rows, fit_models(rows)), outcomes)
 
 
+def retrain_monthly_and_serve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's feature rows scored by models trained on all earlier months.
+
+    A row belongs to the month in which the later of its two records reached the broker.
+    """
+    keep = [*POSITION, "timestamp"]
+    features = join_features(decode_team_records(team_records(spark, folder), keep),
+                             decode_player_records(player_records(spark, folder), keep),
+                             keep_arrival=True)
+    return play_season(features, SeasonPaths(run_dir(spark, "season")))
+
+
 def _gain(column: str) -> str:
     return (f"coalesce(max({column}) OVER so_far, 0) - coalesce(max({column}) OVER before, 0) "
             f"AS {column}")
@@ -126,3 +143,49 @@ forecasts AS ({_forecasts('goals', 'goals', 'xg')}
 SELECT target, played, count(*) AS forecasts, sqrt(avg(pow(predicted - outcome, 2))) AS model_rmse,
        sqrt(avg(pow(label - outcome, 2))) AS formula_rmse, avg(predicted - outcome) AS model_bias
 FROM forecasts GROUP BY target, played"""
+
+
+def _timed(name: str) -> str:
+    """Records whose offset is a struct with the broker time, so that the join keeps both."""
+    return f"""timed_{name} AS (
+  SELECT struct_pack(o := "offset", t := "timestamp") AS "offset", "partition", value
+  FROM {name}_messages
+)"""
+
+
+def _monthly(target: str, actual: str, expected: str) -> str:
+    """Models of every month from the usable rows of the months before, and what they score."""
+    rate = f"{expected}_per_match"
+    return f"""
+{target}_train AS (
+  SELECT month, CAST({actual} AS DOUBLE) AS x1, {rate} AS x2,
+         {sq.label(actual, expected, 'played')} AS y
+  FROM features_by_month WHERE {actual} IS NOT NULL AND {rate} IS NOT NULL AND played > 0
+),
+{target}_earlier AS (
+  SELECT m.month AS served, t.x1, t.x2, t.y
+  FROM (SELECT DISTINCT month FROM features_by_month) m JOIN {target}_train t ON t.month < m.month
+),
+{target}_fits AS ({sq.ols(f'{target}_earlier', 'x1', 'x2', 'y', 'served,')}
+  GROUP BY served
+  HAVING var_pop(x1) * var_pop(x2) > 0
+     AND 1 - pow(covar_pop(x1, x2), 2) / (var_pop(x1) * var_pop(x2)) > 1e-12
+),
+{target}_docs AS (
+  SELECT f.team_offset.o AS team_offset, f.player_offset.o AS player_offset, '{target}' AS kind,
+         f.month, f.player, f.role, f.team, f.{actual} AS actual, f.{expected} AS expected,
+         m.my - m.w1 * m.m1 - m.w2 * m.m2 + m.w1 * f.{actual} + m.w2 * f.{rate} AS predicted,
+         m.n AS trained_rows
+  FROM features_by_month f JOIN {target}_fits m ON f.month = m.served
+  WHERE f.{actual} IS NOT NULL AND f.{rate} IS NOT NULL
+)"""
+
+
+RETRAIN_MONTHLY_AND_SERVE_SQL = f"""WITH {_timed('team')}, {_timed('player')},
+{sq.decoded_teams('timed_team')}, {sq.decoded_players('timed_player')},
+features_by_month AS (
+  SELECT *, CAST(date_trunc('month', timezone('UTC', greatest(team_offset.t, player_offset.t)))
+                 AS DATE) AS month
+  FROM ({sq.features_from('decoded_teams', 'decoded_players')})
+),{_monthly('goals', 'goals', 'xg')},{_monthly('assists', 'assists', 'xag')}
+SELECT * FROM goals_docs UNION ALL SELECT * FROM assists_docs"""

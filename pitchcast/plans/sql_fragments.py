@@ -178,10 +178,11 @@ other_rows AS (
 SELECT * FROM top_rows UNION ALL SELECT * FROM other_rows"""
 
 
-def ols(rows: str, x1: str, x2: str, y: str) -> str:
-    """Closed-form least squares with intercept from population covariances."""
+def ols(rows: str, x1: str, x2: str, y: str, keys: str = "") -> str:
+    """Closed-form least squares with intercept from population covariances. ``keys`` are
+    columns, each with a comma after it, for a query that goes on to group by them."""
     return f"""
-  SELECT
+  SELECT {keys}
     (covar_pop({x1},{y}) * var_pop({x2}) - covar_pop({x2},{y}) * covar_pop({x1},{x2}))
       / (var_pop({x1}) * var_pop({x2}) - covar_pop({x1},{x2}) * covar_pop({x1},{x2})) AS w1,
     (covar_pop({x2},{y}) * var_pop({x1}) - covar_pop({x1},{y}) * covar_pop({x1},{x2}))
