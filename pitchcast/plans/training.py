@@ -17,6 +17,8 @@ from pitchcast.session import materialize, run_dir, shared_dir
 from pitchcast.sources.feature_dump import (DUMP_SCHEMA, english_features, feature_names,
                                             parse_dump_lines)
 from pitchcast.sources.files import json_scan
+from pitchcast.streaming import training_set
+from pitchcast.streaming.features import table_streams
 
 
 def parse_feature_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +81,26 @@ def train_on_feature_files(spark: SparkSession, files_dir: str | None = None,
     return train_on(feature_names(rows), models_dir)
 
 
+def grow_training_set(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Gather the feature rows of the dump and of both topics, read as streams, in one set of
+    training files without repeats, train both models on them and return the rows.
+
+    ``root`` keeps the files, the models and the streams' progress, by default in a new folder.
+    ``in_dump`` tells whether the dump holds a row.
+    """
+    root = root or run_dir(spark, "training_set")
+    dump = parse_feature_dump(spark, folder)
+    training_set.append_from_dump(dump, f"{root}/files")
+    training_set.append_from_topics(*table_streams(spark, folder), f"{root}/files",
+                                    f"{root}/checkpoint")
+    train_on_feature_files(spark, f"{root}/files", f"{root}/models")
+    dumped = training_set.feature_rows(dump).distinct().withColumn("in_dump", F.lit(True))
+    rows = training_set.stored_rows(spark, f"{root}/files")
+    return training_set.matched(rows, dumped, "left").select(
+        *(f"l.{name}" for name in training_set.ROW_FIELDS),
+        F.coalesce("r.in_dump", F.lit(False)).alias("in_dump"))
+
+
 def train_on(features: DataFrame, models_dir: str | None = None) -> DataFrame:
     """Fit both models, save them and report the fit. The narrow numeric rows are stored
     once, and the fits and the report read those."""
@@ -191,6 +213,26 @@ SELECT file_name, line_no, {sq.rate('xg', 'played')} AS xg_per_match,
 FROM dump"""
 
 
+def _dumped(field: str, kind: str) -> str:
+    return f"""TRY_CAST(json_extract(line, '$."{field}"') AS {kind})"""
+
+
+GROW_TRAINING_SET_SQL = f"""WITH {sq.FEATURES},
+both_inputs AS (
+  SELECT {sq.field('Squadra', 'line')} AS team, {_dumped('PG', 'BIGINT')} AS played,
+         {sq.iso_ts(sq.field('squadreTimestamp', 'line'))} AS team_ts,
+         {sq.field('Giocatore', 'line')} AS player, {sq.field('Ruolo', 'line')} AS role,
+         {_dumped('Reti', 'BIGINT')} AS goals, {_dumped('Assist', 'BIGINT')} AS assists,
+         {_dumped('xG', 'DOUBLE')} AS xg, {_dumped('xAG', 'DOUBLE')} AS xag,
+         {sq.iso_ts(sq.field('giocatoriTimestamp', 'line'))} AS player_ts, true AS dumped
+  FROM feature_dump
+  UNION ALL
+  SELECT team, played, team_ts, player, role, goals, assists, xg, xag, player_ts, false
+  FROM features
+)
+SELECT * EXCLUDE dumped, bool_or(dumped) AS in_dump FROM both_inputs GROUP BY ALL"""
+
+
 def _exclusions(target: str, actual: str, expected: str) -> str:
     return f"""SELECT file_name, line_no, '{target}' AS target,
          CASE WHEN played IS NULL THEN 'missing_played'

@@ -9,19 +9,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchcast.sources.files import if_written
+
 _LOG_SCHEMA = "version long, path string"
 
 
 def _last(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/log")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    log = if_written(lambda: spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/log"))
+    if log is None:
         return 0, None
     row = log.orderBy(F.desc("version")).first()
     return (row["version"], row["path"]) if row else (0, None)
