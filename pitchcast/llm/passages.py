@@ -75,7 +75,8 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The hash and place of every anchor in ``data``, and its first and last window's start."""
+    """The hash (48 bits) and place of every anchor in ``data``, and its first and last window's
+    start."""
     grams = data.astype(np.uint64)
     for level, factor in enumerate(_FACTORS):
         grams = grams[:-1 << level] * factor + grams[1 << level:]
@@ -94,13 +95,14 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     named = (least[windows] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     new = np.flatnonzero(np.diff(named, prepend=-1))
     last = np.append(new[1:], len(named)) - 1
-    return grams[named[new]], named[new], windows[new], windows[last]
+    return grams[named[new]] >> np.uint64(16), named[new], windows[new], windows[last]
 
 
 def _packed(batch: pd.DataFrame, owner: np.ndarray, grams: np.ndarray, chosen: np.ndarray,
             buckets: int, **columns: np.ndarray) -> pd.DataFrame:
     """One row for each bucket, with the chosen rows of the arrays in it, by anchor. ``owner``, a
-    row number in the batch, is stored as a place in a list of the keys and ids of its documents."""
+    row number in the batch, is stored as a place in a list of the keys and ids of its documents.
+    The anchors themselves are left out if there are ``columns``: segments hold them."""
     bucket = (grams % np.uint64(buckets)).astype(np.int64)
     chosen = chosen[np.lexsort((grams[chosen], bucket[chosen]))]
     numbers, starts = np.unique(bucket[chosen], return_index=True)
@@ -110,10 +112,10 @@ def _packed(batch: pd.DataFrame, owner: np.ndarray, grams: np.ndarray, chosen: n
     return pd.DataFrame({
         "bucket": numbers.astype(np.int32), "answer": False,
         "owners": [_planes(at.astype(np.uint32)) for _, at in listed],
-        "documents": [known[own].tobytes() for own, _ in listed],
-        "grams": [_planes(np.diff(grams[p], prepend=np.uint64(0))) for p in parts]} | {
-        name: [_planes(values[p]) for p in parts] for name, values in columns.items()},
-        columns=_names(_PACKED))
+        "documents": [known[own].tobytes() for own, _ in listed]} | {
+        name: [_planes(values[p]) for p in parts] for name, values in columns.items()} | (
+        {} if columns else {"grams": [_planes(np.diff(grams[p], prepend=np.uint64(0)))
+                                      for p in parts]}), columns=_names(_PACKED))
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -121,7 +123,7 @@ def _planes(values: np.ndarray) -> bytes:
     runs of zeros, which the shuffle's compression removes. Text is compressed here, as that
     needs to look further back."""
     if values.ndim == 2:
-        return zlib.compress(values.tobytes(), 1)
+        return zlib.compress(values.tobytes(), 6)
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
@@ -313,7 +315,10 @@ def _compare_segments(length: int, buckets: int):
             return rows
         keys, ids = _documents(packed)
         segments = np.frombuffer(b"".join(map(zlib.decompress, packed["segments"])), np.uint8)
-        windows = known_windows(_grams(packed), ids, segments.reshape(-1, width), length)
+        segments = segments.reshape(-1, width)
+        anchor = np.ascontiguousarray(segments[:, length - GRAM:length]).view(np.uint64)
+        groups = mix(anchor[:, 0] * _FACTORS[0] + mix(anchor[:, 1]))
+        windows = known_windows(groups, ids, segments, length)
         hit = windows != 0
         places = np.concatenate([_from_planes(p, np.uint32) for p in packed["places"]]).astype(np.int64)
         return pd.concat([rows[done], _answers(
