@@ -33,7 +33,9 @@ from pitchcast.llm.tables import DOCUMENTS, read_table, texts
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
 # Words whose encodings a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 100_000
+# Pairs of tokens whose answer a worker remembers.
+REMEMBERED_PAIRS = 500_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NEVER = 1 << 60
@@ -198,6 +200,7 @@ class MergeAutomaton:
             pass
         if len(known) > REMEMBERED_WORDS:
             known.clear()
+        if len(self.transitions) > REMEMBERED_PAIRS:
             self.transitions.clear()
         for word in words:
             if word not in known:
@@ -251,16 +254,29 @@ class Tokenizer:
         return decode_ids(ids)
 
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` and ``decoded`` of each text, made by the same worker; null for null."""
+        shared = self.shared
+
+        @F.pandas_udf("ids binary, decoded string")
+        def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            automaton = shared.value
+            for batch in batches:
+                ids = [None if t is None else automaton.encode(t) for t in batch]
+                yield pd.DataFrame({"ids": ids, "decoded": [
+                    None if i is None else automaton.decode(i) for i in ids]}, dtype=object)
+
+        return encode_and_decode(text)
+
+
 def n_ids(ids: Column) -> Column:
     return (F.octet_length(ids) / ID_BYTES).cast("long")
 
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number of its ids and digests of the ids and of their decoded text."""
-    tokenizer = Tokenizer(spark)
-    encoded = texts(read_table(spark, folder, DOCUMENTS)).select(
-        "doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    decoded = texts(read_table(spark, folder, DOCUMENTS)).select(
+        "doc_id", Tokenizer(spark).round_trip(F.col("text")).alias("r")).select("doc_id", "r.*")
     return decoded.select(
         "doc_id", n_ids(F.col("ids")).alias("n_tokens"),
         F.sha2(F.col("ids"), 256).alias("ids_sha256"),
