@@ -33,9 +33,9 @@ from pitchcast.llm.tables import DOCUMENTS, read_table, texts
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
 # Words whose encodings a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 # Pairs of tokens whose answer a worker remembers.
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 1_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NEVER = 1 << 60
