@@ -13,14 +13,15 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from pitchcast.plans import extraction, features, ingest, leaderboards, messages, serving, training
+from pitchcast.plans import (extraction, features, index_state, ingest, leaderboards, messages,
+                             page_forecasts, season, serving, training)
 from pitchcast.session import build_session
 from pitchcast.streaming import features as stream_features
 from pitchcast.streaming import ingest as stream_ingest
 from pitchcast.streaming import lag as stream_lag
 
-_MODULES = [extraction, features, ingest, leaderboards, messages, serving, training,
-            stream_features, stream_ingest, stream_lag]
+_MODULES = [extraction, features, index_state, ingest, leaderboards, messages, page_forecasts,
+            season, serving, training, stream_features, stream_ingest, stream_lag]
 
 
 def jobs() -> dict:

@@ -19,8 +19,6 @@ FLOAT_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
 TIMESTAMP_PATTERN = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
                      r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
-# A leading cell of a decimal number written with a comma, e.g. 7,5 or -0,25.
-DECIMAL_COMMA_PATTERN = r"\A[+-]?[0-9]+,[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
