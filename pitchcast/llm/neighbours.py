@@ -112,7 +112,29 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
             targets_now = targets[open_targets]
             graph[targets_now] = _prune(vectors, targets_now,
                                         np.concatenate([graph[targets_now], new], axis=1))
-    return graph, start
+    return _connected(vectors, graph, start), start
+
+
+def _connected(vectors: np.ndarray, graph: np.ndarray, start: int) -> np.ndarray:
+    """The graph with one more edge for some vectors, so that each can be reached from ``start``.
+
+    Pruning may drop all edges to a vector. It then gets one from the nearest vector that can be
+    reached and has not given its additional edge away; a vector just linked always has its own.
+    """
+    reached, links = np.zeros(len(vectors), bool), np.full(len(vectors), -1)
+    new = np.array([start])
+    while True:
+        while len(new):
+            reached[new] = True
+            near = np.unique(graph[new])
+            new = near[(near >= 0) & ~reached[near]]
+        lost = np.flatnonzero(~reached)
+        if not len(lost):
+            return np.column_stack([graph, links])
+        free = np.flatnonzero(reached & (links < 0))
+        far = ((vectors[free] - vectors[lost[0]]) ** 2).sum(axis=1)
+        links[free[far.argmin()]] = lost[0]
+        new = lost[:1]
 
 
 def _valid(vector: Column) -> Column:
@@ -152,7 +174,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
         row, size = pair.iloc[0], int(pair["size"].iloc[0])
         ids = np.frombuffer(row["ids"], "<i8")
         vectors = np.frombuffer(row["vectors"], "<f8").reshape(-1, size)
-        graph = np.frombuffer(row["graph"], "<i4").reshape(-1, DEGREE)
+        graph = np.frombuffer(row["graph"], "<i4").reshape(len(vectors), -1)
         copy_of = np.frombuffer(row["copy_of"], "<i4")
         wanted = np.stack(row["query_vectors"]).astype("<f8")
         found, _ = _search(vectors.astype(np.float32), graph, int(row["start"]),

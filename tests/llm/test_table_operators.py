@@ -33,6 +33,18 @@ def test_neighbours_recall_and_ties(spark):
     assert first.id.tolist() == list(range(100, 110))
 
 
+def test_every_vector_can_be_reached():
+    rng = np.random.default_rng(6)
+    for turn in range(300):
+        size = int(rng.integers(1, 90))
+        centres = rng.normal(size=(3, 8)) * 10
+        vectors = centres[rng.integers(0, 3, size)] + rng.normal(size=(size, 8)) * 0.01 ** (turn % 3)
+        vectors = np.unique(vectors, axis=0).astype(np.float32)
+        graph, start = neighbours.build_graph(vectors)
+        ids, _ = neighbours._search(vectors, graph, start, vectors[:2], neighbours.BEAM)
+        assert all(set(row) - {-1} == set(range(len(vectors))) for row in ids)
+
+
 def test_neighbour_search_spreads_over_query_blocks(spark, monkeypatch):
     rows = [(i, [float(i), 1.0]) for i in range(60)]
     known = spark.createDataFrame(rows, "id long, vector array<float>")
