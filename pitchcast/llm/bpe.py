@@ -250,7 +250,6 @@ class Tokenizer:
 
         return decode_ids(ids)
 
-
     def round_trip(self, text: Column) -> Column:
         """``ids`` and ``decoded`` of each text, made by the same worker; null for null."""
         shared = self.shared
