@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,15 +258,19 @@ def player_stat_regressions(spark: SparkSession, folder: str) -> DataFrame:
                     "prev_goals", "assists", "prev_assists"))
 
 
+def normal_name(name: str) -> Column:
+    """A name without outer white space, in lower case."""
+    return F.lower(F.regexp_replace(F.col(name), r"^\s+|\s+$", ""))
+
+
 def name_variants(names: DataFrame, name: str, count_alias: str) -> DataFrame:
     """Names that differ only by case or surrounding white space.
 
     ``norm`` is the name with outer white space removed, lower-cased; one row
     per norm with at least two distinct exact spellings.
     """
-    trimmed = F.regexp_replace(F.col(name), r"^\s+|\s+$", "")
     return (names.where(F.col(name).isNotNull())
-            .select(F.lower(trimmed).alias("norm"), F.col(name))
+            .select(normal_name(name).alias("norm"), F.col(name))
             .groupBy("norm")
             .agg(F.array_sort(F.collect_set(name)).alias("spellings"),
                  F.count(F.lit(1)).alias(count_alias))
@@ -450,7 +454,7 @@ FROM ordered WHERE goals < prev_goals OR assists < prev_assists"""
 
 
 def variants_sql(names: str, name: str, count_alias: str) -> str:
-    return f"""SELECT lower(regexp_replace({name}, '^\\s+|\\s+$', '', 'g')) AS norm,
+    return f"""SELECT {sq.normal_name(name)} AS norm,
        list_sort(list(DISTINCT {name})) AS spellings, count(*) AS {count_alias}
 FROM {names} WHERE {name} IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT {name}) >= 2"""

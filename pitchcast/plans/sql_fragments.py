@@ -41,6 +41,10 @@ def utc(col: str) -> str:
     return f"timezone('UTC', {col})"
 
 
+def normal_name(name: str) -> str:
+    return f"lower(regexp_replace({name}, '^\\s+|\\s+$', '', 'g'))"
+
+
 def json_object(value_col: str = "value") -> str:
     v = f"decode({value_col})"
     return f"CASE WHEN json_valid({v}) AND json_type({v}) = 'OBJECT' THEN {v} END"
