@@ -1,18 +1,17 @@
 """Near-duplicate texts, found by order min-hashing and checked by alignment.
 
 A text is the sequence of its runs of five words, each labelled with how often it has
-occurred before, so that every element is unique. For each of ``SKETCHES`` random orders the
-three smallest elements, in the order in which they stand in the text, form one sketch. Two
-texts are likely to share a sketch if they contain the same elements in the same order, which
-is what few edits leave behind.
-
-Texts that share a sketch form a group. At first each text is compared only with the hub of each
-of its groups: the member that shares the most sketches with other texts, such as the original
-of many edited copies, which may be less like each other than like the original. Then all pairs
-that still share a group but no class are compared. Groups with too many such pairs are split by
-further sketches before, several for each text, so that similar texts stay together in some of
-the parts. Splitting ends when the parts are small or it no longer halves the pairs; those that
-are left are compared, however many they are.
+occurred before, so that every element is unique. For each of ``ORDERS`` random orders the
+smallest elements, in the order in which they stand in the text, form a sketch: once the four
+smallest and once the eight. Two texts are likely to share a sketch if they contain the same
+elements in the same order, which is what few edits leave behind.
+
+Texts that share a sketch form a group. Each text is compared with the hub of each of its groups
+only: the member that shares the most sketches with other texts, such as the original of many edited
+copies, which may be less like each other than like the original. So the work grows with the texts
+however large a group is, and the groups of longer sketches are small where many texts are somewhat
+alike. Texts in groups that still hold several classes go through another round with new random
+orders, and so other groups and hubs. The rounds end when one adds hardly any links.
 
 A comparison aligns two texts: it finds the longest sequence of elements that both contain in
 the same order. Shared elements only count within a band around the diagonal, as wide as the
@@ -30,7 +29,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,11 +41,11 @@ from pitchcast.llm.tables import DOCUMENTS, read_table, settled, texts
 
 WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 16
-SKETCH_ELEMENTS = 3
-# Groups with more pairs to compare than this for each text are split, by so many sketches.
-PAIRS_PER_TEXT = 8
-SPLIT_SKETCHES, SPLIT_ELEMENTS = 3, 2
+# Random orders of each round, and the numbers of smallest elements that form a sketch.
+ORDERS = 10
+SKETCH_ELEMENTS = (4, 8)
+# The rounds end with one that adds no more than this share of all links.
+LAST_LINKS = 0.001
 
 _TEXT = ["text_a", "text_b"]
 
@@ -70,21 +68,21 @@ def elements(text: str) -> np.ndarray:
     return wordhash.mix(runs + earlier * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(found: np.ndarray, first: int = 0, count: int = SKETCHES,
-             size: int = SKETCH_ELEMENTS) -> list[int]:
+def sketches(found: np.ndarray, first: int = 0) -> list[int]:
     """The sketches of a text's elements by the random orders from number ``first`` on."""
     if not len(found):
         return []
-    seeds = wordhash.mix(np.arange(first + 1, first + count + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.empty(count, np.uint64)
-    for i, seed in enumerate(seeds):
+    seeds = wordhash.mix(np.arange(first + 1, first + ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+    out = []
+    for seed in seeds:
         order = found * seed
-        if len(found) > size:
-            least = np.sort(np.argpartition(order, size)[:size])
-            out[i] = wordhash.chained(order[least], size)[0]
-        else:
-            out[i] = wordhash.chained(order, len(order))[0]
-    return out.view(np.int64).tolist()
+        for size in SKETCH_ELEMENTS:
+            if len(order) > size:
+                least = np.sort(np.argpartition(order, size)[:size])
+                out.append(wordhash.chained(order[least], size)[0])
+            else:
+                out.append(wordhash.chained(order, len(order))[0])
+    return np.array(out, np.uint64).view(np.int64).tolist()
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -106,79 +104,63 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return aligned / (len(a) + len(b) - aligned)
 
 
-def _as_long(size: str, other: str) -> Column:
-    """Whether two texts' numbers of elements allow them to be similar."""
-    return F.least(size, other) >= SIMILARITY * F.greatest(size, other)
+def _groups(sketched: DataFrame) -> DataFrame:
+    """One row for each text that shares a sketch, with the keys of its groups and the number of
+    texts met there. ``sketched`` has ``id``, ``size`` and ``sketches``."""
+    each = sketched.select("id", "size", F.posexplode("sketches").alias("sketch", "value")).select(
+        "id", "size", F.xxhash64("sketch", "value").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return settled(each.join(shared, "key").groupBy("id", "size").agg(
+        F.sum("n").alias("met"), F.collect_list("key").alias("keys")))
 
 
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of a text and the hub of one of its groups that are not in one class yet."""
+    each = members.select("id", "size", "met", "class", F.explode("keys").alias("key"))
+    hubs = each.groupBy("key").agg(
+        F.max(F.struct("met", F.xxhash64("id"), "id", "size", "class")).alias("hub"))
+    pairs = each.join(hubs, "key").where(
+        (F.col("class") != F.col("hub.class"))
+        & (F.least("size", "hub.size") >= SIMILARITY * F.greatest("size", "hub.size")))
+    return pairs.select(F.least("id", "hub.id").alias("a"),
+                        F.greatest("id", "hub.id").alias("b")).distinct()
 
 
-def _hub_pairs(grouped: DataFrame) -> DataFrame:
-    """Pairs of a text and the hub of one of its groups.
+def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
+    return members.join(connected_components(links), "id", "left").withColumn(
+        "class", F.coalesce("component", "id")).drop("component")
 
-    ``grouped`` has a row per text and group, with the number of texts met in all groups.
-    """
-    hubs = grouped.groupBy("key").agg(
-        F.max(F.struct("met", F.xxhash64("id"), "id", "size")).alias("hub"))
-    pairs = grouped.join(hubs, "key").where(
-        (F.col("id") != F.col("hub.id")) & _as_long("size", "hub.size"))
-    return pairs.select(*_pair("id", "hub.id")).distinct()
 
+def _among_others(members: DataFrame) -> DataFrame:
+    """The ids of texts that share a group with a text of another class."""
+    each = members.select("id", "class", F.explode("keys").alias("key"))
+    mixed = each.groupBy("key").agg(
+        F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    return each.join(mixed, "key", "left_semi").select("id").distinct()
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The groups with several classes, and how many pairs of their texts are in two."""
-    sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
-    return sizes.groupBy("key").agg(
-        F.sum("n").alias("texts"),
-        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
-    ).where("pairs > 0")
 
+def _links(met: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links between similar texts, found in rounds; ``met`` has the groups of the first."""
+    members, links, first = met.withColumn("class", F.col("id")), None, ORDERS
+    while True:
+        found = settled(_aligned(settled(_hub_pairs(members)), parts))
+        links = found if links is None else settled(links.union(found).distinct())
+        if found.count() <= LAST_LINKS * links.count():
+            return links
+        members = _classed(members.drop("class"), links)
+        left = settled(parts.join(_among_others(members), "id", "left_semi").select(
+            "id", _resketched("elements", first).alias("s"))).select("id", "s.*")
+        members, first = settled(_classed(_groups(left), links)), first + ORDERS
 
-def _pairs_between_classes(members: DataFrame) -> DataFrame:
-    """All pairs of texts that share a group and no class."""
-    classes = members.groupBy("key", F.col("class").alias("other")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most"))
-    facing = members.join(classes, "key").where(
-        (F.col("class") < F.col("other")) & (F.col("most") >= SIMILARITY * F.col("size"))
-        & (F.col("size") >= SIMILARITY * F.col("least"))).select("key", "id", "size", "other")
-    others = members.select("key", F.col("class").alias("other"), F.col("id").alias("other_id"),
-                            F.col("size").alias("other_size"))
-    pairs = facing.join(others, ["key", "other"]).where(_as_long("size", "other_size"))
-    return pairs.select(*_pair("id", "other_id"))
 
+def _resketched(column: str, first: int) -> Column:
+    @F.pandas_udf("size int, sketches array<long>")
+    def sketch(each: pd.Series) -> pd.DataFrame:
+        found = [np.frombuffer(x, "<u4").astype(np.uint64) for x in each]
+        return pd.DataFrame({"size": [len(f) for f in found], "sketches": pd.Series(
+            [sketches(f, first) for f in found], dtype=object)})
 
-def _remaining_pairs(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs that share a group and no class, with large groups split by further sketches."""
-    first, before, found = SKETCHES, None, []
-    while True:
-        rows = settled(members.join(_mixed(members), "key"))
-        large = F.col("pairs") > PAIRS_PER_TEXT * F.col("texts")
-        found.append(_pairs_between_classes(rows.where(~large)))
-        # Every text of a group has a row with all the group's pairs.
-        left = rows.where(large).agg(F.sum(F.col("pairs") / F.col("texts"))).first()[0]
-        if not left:
-            break
-        if before and left > before / 2:
-            found.append(_pairs_between_classes(rows.where(large)))
-            break
-        members, before = _split(rows.where(large), parts, first), left
-        first += SPLIT_SKETCHES
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _split(members: DataFrame, parts: DataFrame, first: int) -> DataFrame:
-    @F.pandas_udf("array<long>")
-    def further(each: pd.Series) -> pd.Series:
-        return pd.Series([sketches(np.frombuffer(x, "<u4").astype(np.uint64), first,
-                                   SPLIT_SKETCHES, SPLIT_ELEMENTS) for x in each], dtype=object)
-
-    wanted = parts.join(members.select("id").distinct(), "id", "left_semi")
-    split = settled(wanted.select("id", further("elements").alias("further")))
-    return members.join(split, "id").select(
-        "id", "class", "size", "key", F.posexplode("further").alias("at", "value")).withColumn(
-            "key", F.xxhash64("key", "at", "value")).drop("at", "value")
+    return sketch(column)
 
 
 def _aligned(pairs: DataFrame, parts: DataFrame) -> DataFrame:
@@ -222,24 +204,12 @@ def _classified_texts(known: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
         .withColumn("id", F.monotonically_increasing_id()).select("*", "own.*").drop("own"))
 
-    each = distinct.select("id", "size", F.posexplode("sketches").alias("sketch", "value")).select(
-        "id", "size", F.xxhash64("sketch", "value").alias("key"))
-    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    # One row for each text that shares a sketch, with all its groups.
-    met = settled(each.join(shared, "key").groupBy("id", "size").agg(
-        F.sum("n").alias("met"), F.collect_list("key").alias("keys")))
-    pairs = settled(_hub_pairs(met.select("id", "size", "met", F.explode("keys").alias("key"))))
+    met = _groups(distinct)
     of = distinct.join(met, "id", "left_semi").select("id", F.col("doc_id").alias("of"), *_TEXT)
     parts = known.join(of, _TEXT).where(F.col("doc_id").eqNullSafe(F.col("of")))
     # A repeated row is there once.
     parts = settled(parts.select("id", told("text").alias("elements")).dropDuplicates(["id"]))
-    links = settled(_aligned(pairs, parts))
-    members = met.join(connected_components(links), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("class"), "size", F.explode("keys").alias("key"))
-    more = _remaining_pairs(members, parts).join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(_aligned(more, parts))
-    classes = distinct.join(connected_components(links), "id", "left").withColumn(
-        "class", F.coalesce("component", "id"))
+    classes = _classed(distinct, _links(met, parts))
     names = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return classes.select("class", "doc_id", *_TEXT).join(names, "class")
 
