@@ -73,16 +73,20 @@ def sketches(found: np.ndarray, first: int = 0) -> list[int]:
     if not len(found):
         return []
     seeds = wordhash.mix(np.arange(first + 1, first + ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
-    out = []
-    for seed in seeds:
+    most = min(max(SKETCH_ELEMENTS), len(found))
+    places, values = np.empty((ORDERS, most), np.int64), np.empty((ORDERS, most), np.uint64)
+    for i, seed in enumerate(seeds):
         order = found * seed
-        for size in SKETCH_ELEMENTS:
-            if len(order) > size:
-                least = np.sort(np.argpartition(order, size)[:size])
-                out.append(wordhash.chained(order[least], size)[0])
-            else:
-                out.append(wordhash.chained(order, len(order))[0])
-    return np.array(out, np.uint64).view(np.int64).tolist()
+        places[i] = np.argpartition(order, most - 1)[:most]
+        values[i] = order[places[i]]
+    ranks = np.argsort(values, axis=1)
+    out = []
+    for size in SKETCH_ELEMENTS:
+        least = ranks[:, :size]
+        in_text = np.argsort(np.take_along_axis(places, least, 1), axis=1)
+        chosen = np.take_along_axis(values, np.take_along_axis(least, in_text, 1), 1)
+        out.append(wordhash.chained(chosen.T, chosen.shape[1])[0])
+    return np.stack(out, axis=1).ravel().view(np.int64).tolist()
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
