@@ -2,11 +2,16 @@
 
 import re
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pitchcast.llm import (bpe, credentials, licenses, near_duplicates, packing, perplexity, quality)
+from pitchcast.llm import (bpe, credentials, licenses, near_duplicates, packing, perplexity, quality,
+                           word_order)
+from pitchcast.session import shared_dir
 
 # Made up for the tests: no real text, account or credential.
 ODD_TEXTS = [
@@ -254,3 +259,39 @@ def test_model_chances_sum_to_one():
     chance = np.exp(model.log_unseen[context] + model.log_pair[wanted & 0x3FFF])
     chance[seen] = np.exp(model.log_chance[np.searchsorted(codes, wanted[seen])])
     assert chance.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_word_order_by_brute_force_and_in_little_space(spark, monkeypatch):
+    # Made up for the test: random words, of which some occur in many texts, and a copied text.
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"word{i}" for i in rng.zipf(1.3, 300) % 5000) for _ in range(300)]
+    texts += [texts[0], "", None, "alone"]
+    pairs = {t: Counter(zip(["", *t.split()], t.split())) for t in texts if t}
+    known = {p: n for p, n in Counter(p for own in pairs.values() for p in own).items() if n > 1}
+    ends, kinds = Counter(w for _, w in known), Counter(b for b, _ in known)
+    total = Counter()
+    for (before, _), n in known.items():
+        total[before] += n
+
+    def log_chance(before: str, word: str) -> float:
+        single = (ends[word] + 0.5) / (len(known) + 0.5 * (len(ends) + 1))
+        if before not in total:
+            return np.log(single)
+        others = max(known.get((before, word), 1) - 1.75, 0)
+        return np.log((others + 0.75 * kinds[before] * single) / total[before])
+
+    expected = {t: -sum(n * log_chance(*p) for p, n in own.items()) / own.total()
+                for t, own in pairs.items()}
+    # Several cells and batches.
+    monkeypatch.setattr(word_order, "_CELL_CHARS", 100_000)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*") if f.is_file())
+
+    before = stored()
+    found = word_order.word_perplexities(docs, F.col("text"))
+    assert stored() - before < sum(map(len, expected))
+    told = docs.distinct().join(found, F.xxhash64("text") == found["text_hash"]).collect()
+    assert {r["text"]: r["word_log_ppl"] for r in told} == pytest.approx(expected)
+    assert found.count() == len(expected)
