@@ -69,17 +69,17 @@ class Model(NamedTuple):
     log_unseen: np.ndarray  # by the two characters before: the weight left for unseen ones
     log_pair: np.ndarray
 
-    def log_perplexity(self, text: str) -> float | None:
-        if not text or not len(self.codes):
-            return None
-        wanted = trigrams(text)
-        at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
-        seen = self.codes[at] == wanted
-        total = self.log_chance[at[seen]].sum(dtype=np.float64)
-        unseen = wanted[~seen]
-        total += (self.log_unseen[unseen >> _BITS]
-                  + self.log_pair[unseen & (_SYMBOLS ** 2 - 1)]).sum(dtype=np.float64)
-        return float(-total / len(wanted))
+    def log_chances(self) -> np.ndarray:
+        """The log probability of every possible trigram, by code."""
+        unseen = self.log_unseen[:, None] + self.log_pair.reshape(_SYMBOLS, _SYMBOLS)[
+            np.arange(_SYMBOLS ** 2) % _SYMBOLS]
+        chances = unseen.ravel()
+        chances[self.codes] = self.log_chance
+        return chances
+
+
+def log_perplexity(text: str | None, log_chances: np.ndarray) -> float | None:
+    return float(-log_chances[trigrams(text)].mean(dtype=np.float64)) if text else None
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -175,9 +175,9 @@ def _measured(spark: SparkSession, model: Model, text: Column) -> Column:
 
     @F.pandas_udf(schema)
     def measure_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        of = shared.value.log_perplexity
+        chances = shared.value.log_chances()
         for batch in batches:
-            rows = [(*measure(t), len(t or ""), of(t)) for t in batch]
+            rows = [(*measure(t), len(t or ""), log_perplexity(t, chances)) for t in batch]
             yield pd.DataFrame(rows, columns=[*_MEASURES, "n_chars", "log_ppl"]).astype(
                 {"log_ppl": "float64"})
 

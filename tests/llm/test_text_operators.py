@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,8 +283,9 @@ def test_word_order_by_brute_force_and_in_little_space(spark, monkeypatch):
 
     expected = {t: -sum(n * log_chance(*p) for p, n in own.items()) / own.total()
                 for t, own in pairs.items()}
-    # Several cells and batches.
+    # Several cells and batches, and fewer buckets than cells.
     monkeypatch.setattr(word_order, "_CELL_CHARS", 100_000)
+    monkeypatch.setattr(word_order, "_MOST_BUCKETS", 4)
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
 
     def stored() -> int:
@@ -295,3 +297,34 @@ def test_word_order_by_brute_force_and_in_little_space(spark, monkeypatch):
     told = docs.distinct().join(found, F.xxhash64("text") == found["text_hash"]).collect()
     assert {r["text"]: r["word_log_ppl"] for r in told} == pytest.approx(expected)
     assert found.count() == len(expected)
+
+
+def test_sums_of_a_text_are_added_up_over_cells(monkeypatch):
+    rows = pd.DataFrame({"batch": [1, 1, 2, 1, 2], "size": [0, 0, 0, 2, 0], "packed": [
+        np.array(x, np.float32).tobytes() for x in ([1], [2, 3], [4, 5], [0], [6])]})
+
+    def added(held: int) -> list[tuple[int, int, list[float]]]:
+        monkeypatch.setattr(word_order, "_HELD_SUMS", held)
+        found = pd.concat(word_order._added_up(iter([rows[:2], rows[2:]])))
+        return sorted((b, n, np.frombuffer(p, np.float32).tolist())
+                      for b, n, p in found.itertuples(index=False))
+
+    assert added(4) == [(1, 0, [3, 3]), (1, 2, [0]), (2, 0, [10, 5])]
+    assert added(2) == [(1, 0, [3, 3]), (1, 2, [0]), (2, 0, [4, 5]), (2, 0, [6])]
+
+
+def test_word_pairs_take_few_bytes_however_many_cells_there_are():
+    rng = np.random.default_rng(7)
+    frequent = np.unique(rng.integers(1, 1 << 36, 3000, np.uint64))
+    ranks = np.arange(len(frequent), dtype=np.uint64)
+    words = [word_order._numbers(frequent[rng.zipf(1.3, 400) % len(frequent)], frequent, ranks)
+             for _ in range(500)]
+    pairs = Counter((b, w) for own in words for b, w in {*zip([0, *own.tolist()], own.tolist())})
+    for side in (1, 12):
+        cells = pd.DataFrame(word_order._dealt(words, side), columns=["cell", "size", "packed"])
+        assert cells["packed"].str.len().sum() < 5 * cells["size"].sum()
+        found = {}
+        for _, cell in cells.groupby("cell"):
+            _, before, word, texts, _ = word_order._pairs(cell, side)
+            found |= dict(zip(zip(before.tolist(), word.tolist()), texts.tolist()))
+        assert found == pairs
