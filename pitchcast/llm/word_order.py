@@ -19,7 +19,7 @@ of a text are added up over all cells of a task before they are shuffled.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil, sqrt
 
 import numpy as np
@@ -57,6 +57,8 @@ _PARTS = 16
 # the cell tells the rest), text in the batch, count. A word: itself, texts of the pairs it begins, and
 # the pairs that it begins and ends.
 _PAIR, _WORD = (5, 5, 2, 4), (5, 5, 5, 5)
+# Sums are whole numbers of small units, so that they take few bytes and their order has no effect.
+_SUM, _SUM_UNITS = (8,), 1 << 24
 _SUMS = "batch long, size long, packed binary"
 
 
@@ -204,10 +206,16 @@ def _packed_words(part: pd.DataFrame) -> pd.DataFrame:
         "words": [_pack([_steps(columns[0]), *columns[1:]], _WORD)]})
 
 
+def _packed_sums(batches: Iterable[int], sums: list[np.ndarray]) -> pd.DataFrame:
+    """A row for each batch; its size is below zero, unlike that of a row that names texts."""
+    return pd.DataFrame({"batch": batches, "size": [-len(x) for x in sums],
+                         "packed": [_pack([x], _SUM) for x in sums]})
+
+
 def _summed(cell: pd.DataFrame, known: pd.DataFrame, side: int, pairs: int,
             last_words: int) -> pd.DataFrame:
-    """For each batch, the logarithms of the chances of its texts' pairs in a cell, summed by
-    text. The rows that name a batch's texts are passed on."""
+    """For each batch, the negative logarithms of the chances of its texts' pairs in a cell, summed
+    by text. The rows that name a batch's texts are passed on."""
     if not len(cell) or cell["cell"].iloc[0] < 0:
         return cell[["batch", "size", "packed"]]
     which, before, word, texts, parts = _pairs(cell, side)
@@ -231,10 +239,9 @@ def _summed(cell: pd.DataFrame, known: pd.DataFrame, side: int, pairs: int,
     log_chance = np.log(np.where(total[first] > 0, shared / np.maximum(total[first], 1), alone))
     sums, at = [], 0
     for text, n in parts:
-        sums.append(np.bincount(text, n * log_chance[which[at:at + len(text)]])
-                    .astype(np.float32).tobytes())
+        sums.append(np.bincount(text, n * -log_chance[which[at:at + len(text)]]))
         at += len(text)
-    return pd.DataFrame({"batch": cell["batch"], "size": 0, "packed": sums})
+    return _packed_sums(cell["batch"], [np.rint(x * _SUM_UNITS).astype(np.uint64) for x in sums])
 
 
 def _added_up(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,33 +252,29 @@ def _added_up(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for some in rows:
         passed = np.ones(len(some), bool)
         for i, (batch, size, packed) in enumerate(zip(some["batch"], some["size"], some["packed"])):
-            if size:
-                continue
-            sums = np.frombuffer(packed, np.float32)
-            before = held.get(batch, sums[:0])
-            longer = len(sums) - len(before)
-            if longer > room:
+            longer = -size - len(held.get(batch, ()))
+            if size > 0 or longer > room:
                 continue
             if longer > 0:
                 room -= longer
-                before = held[batch] = np.append(before.astype(np.float64), np.zeros(longer))
-            before[:len(sums)] += sums
+                held[batch] = np.append(held.get(batch, np.zeros(0, np.uint64)),
+                                        np.zeros(longer, np.uint64))
+            held[batch][:-size] += next(_unpack(packed, -size, _SUM))
             passed[i] = False
         yield some[passed]
     for batch, sums in held.items():
-        yield pd.DataFrame({"batch": [batch], "size": 0, "packed": [sums.astype(np.float32).tobytes()]})
+        yield _packed_sums([batch], [sums])
 
 
 def _perplexities(batch: pd.DataFrame) -> pd.DataFrame:
     """The texts of a batch, from the row that names them and their sums in all cells."""
     names = batch["size"] > 0
     hashes, n_words = np.frombuffer(batch["packed"][names].iloc[0], np.int64).reshape(2, -1)
-    total = np.zeros(len(hashes))
-    for packed in batch["packed"][~names]:
-        sums = np.frombuffer(packed, np.float32)
-        total[:len(sums)] += sums
+    total = np.zeros(len(hashes), np.uint64)
+    for packed, size in zip(batch["packed"][~names], batch["size"][~names]):
+        total[:-size] += next(_unpack(packed, -size, _SUM))
     some = n_words > 0
-    return pd.DataFrame({"text_hash": hashes[some], "word_log_ppl": -total[some] / n_words[some]})
+    return pd.DataFrame({"text_hash": hashes[some], "word_log_ppl": total[some] / _SUM_UNITS / n_words[some]})
 
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:

@@ -295,22 +295,24 @@ def test_word_order_by_brute_force_and_in_little_space(spark, monkeypatch):
     found = word_order.word_perplexities(docs, F.col("text"))
     assert stored() - before < sum(map(len, expected))
     told = docs.distinct().join(found, F.xxhash64("text") == found["text_hash"]).collect()
-    assert {r["text"]: r["word_log_ppl"] for r in told} == pytest.approx(expected)
+    assert {r["text"]: r["word_log_ppl"] for r in told} == pytest.approx(expected, rel=1e-8)
     assert found.count() == len(expected)
 
 
 def test_sums_of_a_text_are_added_up_over_cells(monkeypatch):
-    rows = pd.DataFrame({"batch": [1, 1, 2, 1, 2], "size": [0, 0, 0, 2, 0], "packed": [
-        np.array(x, np.float32).tobytes() for x in ([1], [2, 3], [4, 5], [0], [6])]})
+    names = pd.DataFrame({"batch": [1], "size": [2], "packed": [b"names"]})
+    rows = word_order._packed_sums([1, 1, 2, 2], [np.array(x, np.uint64) for x in (
+        [1], [2, 3], [4, 5], [6])])
 
-    def added(held: int) -> list[tuple[int, int, list[float]]]:
+    def added(held: int) -> list[tuple]:
         monkeypatch.setattr(word_order, "_HELD_SUMS", held)
-        found = pd.concat(word_order._added_up(iter([rows[:2], rows[2:]])))
-        return sorted((b, n, np.frombuffer(p, np.float32).tolist())
-                      for b, n, p in found.itertuples(index=False))
+        found = pd.concat(word_order._added_up(iter([rows[:3], pd.concat([names, rows[3:]])])))
+        return sorted((b, next(word_order._unpack(p, -n, word_order._SUM)).tolist())
+                      for b, n, p in found[found["size"] < 0].itertuples(index=False)) + [
+            tuple(r) for r in found[found["size"] > 0].itertuples(index=False)]
 
-    assert added(4) == [(1, 0, [3, 3]), (1, 2, [0]), (2, 0, [10, 5])]
-    assert added(2) == [(1, 0, [3, 3]), (1, 2, [0]), (2, 0, [4, 5]), (2, 0, [6])]
+    assert added(4) == [(1, [3, 3]), (2, [10, 5]), (1, 2, b"names")]
+    assert added(2) == [(1, [3, 3]), (2, [4, 5]), (2, [6]), (1, 2, b"names")]
 
 
 def test_word_pairs_take_few_bytes_however_many_cells_there_are():
