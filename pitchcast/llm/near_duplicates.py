@@ -1,17 +1,16 @@
 """Near-duplicate texts, found by order min-hashing and checked by alignment.
 
 A text is the sequence of its runs of five words, each labelled with how often it has
-occurred before, so that every element is unique. For each of ``ORDERS`` random orders the
-smallest elements, in the order in which they stand in the text, form a sketch: once the four
-smallest and once the eight. Two texts are likely to share a sketch if they contain the same
-elements in the same order, which is what few edits leave behind.
-
-Texts that share a sketch form a group. Each text is compared with the hub of each of its groups
-only: the member that shares the most sketches with other texts, such as the original of many edited
-copies, which may be less like each other than like the original. So the work grows with the texts
-however large a group is, and the groups of longer sketches are small where many texts are somewhat
-alike. Texts in groups that still hold several classes go through another round with new random
-orders, and so other groups and hubs. The rounds end when one adds hardly any links.
+occurred before, so that every element is unique. For each of ``ORDERS`` random orders the four
+smallest elements, in the order in which they stand in the text, form a sketch. Two texts are
+likely to share a sketch if they contain the same elements in the same order, which is what few
+edits leave behind.
+
+Texts that share a sketch form a group, and groups of the same texts count once. All texts of a
+group are compared, except those that earlier links have joined already. Most pairs are ruled out
+by the number of elements they share, which is counted for one text and all others at once. The
+texts of a large group are dealt over blocks, and every two blocks are compared in a task of their
+own, so a task holds a bounded part of a group however large it is.
 
 A comparison aligns two texts: it finds the longest sequence of elements that both contain in
 the same order. Shared elements only count within a band around the diagonal, as wide as the
@@ -29,10 +28,12 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.llm import wordhash
@@ -41,11 +42,12 @@ from pitchcast.llm.tables import DOCUMENTS, read_table, settled, texts
 
 WORDS = 5
 SIMILARITY = 0.8
-# Random orders of each round, and the numbers of smallest elements that form a sketch.
-ORDERS = 10
-SKETCH_ELEMENTS = (4, 8)
-# The rounds end with one that adds no more than this share of all links.
-LAST_LINKS = 0.001
+ORDERS = 20
+SKETCH_ELEMENTS = 4
+# Elements of the texts that form a block of a group.
+BLOCK_ELEMENTS = 1 << 19
+# Numbers that are ordered at once when a text is sketched, and links that are handed on at once.
+_ORDERED, _LINKS = 1 << 16, 10_000
 
 _TEXT = ["text_a", "text_b"]
 
@@ -68,25 +70,17 @@ def elements(text: str) -> np.ndarray:
     return wordhash.mix(runs + earlier * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(found: np.ndarray, first: int = 0) -> list[int]:
-    """The sketches of a text's elements by the random orders from number ``first`` on."""
+def sketches(found: np.ndarray) -> list[int]:
+    """The sketches of a text's elements, one for each random order."""
     if not len(found):
         return []
-    seeds = wordhash.mix(np.arange(first + 1, first + ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
-    most = min(max(SKETCH_ELEMENTS), len(found))
-    places, values = np.empty((ORDERS, most), np.int64), np.empty((ORDERS, most), np.uint64)
-    for i, seed in enumerate(seeds):
-        order = found * seed
-        places[i] = np.argpartition(order, most - 1)[:most]
-        values[i] = order[places[i]]
-    ranks = np.argsort(values, axis=1)
-    out = []
-    for size in SKETCH_ELEMENTS:
-        least = ranks[:, :size]
-        in_text = np.argsort(np.take_along_axis(places, least, 1), axis=1)
-        chosen = np.take_along_axis(values, np.take_along_axis(least, in_text, 1), 1)
-        out.append(wordhash.chained(chosen.T, chosen.shape[1])[0])
-    return np.stack(out, axis=1).ravel().view(np.int64).tolist()
+    seeds = wordhash.mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+    size, step, out = min(SKETCH_ELEMENTS, len(found)), max(_ORDERED // len(found), 1), []
+    for at in range(0, ORDERS, step):
+        values = seeds[at:at + step, None] * found
+        places = np.sort(np.argpartition(values, size - 1, axis=1)[:, :size], axis=1)
+        out.append(wordhash.chained(np.take_along_axis(values, places, 1).T, size)[0])
+    return np.concatenate(out).view(np.int64).tolist()
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -108,76 +102,71 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return aligned / (len(a) + len(b) - aligned)
 
 
+def joining_links(texts: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of similar texts, as places in ``texts``. They join all texts that similar pairs can
+    join; pairs that are joined by earlier ones are left out."""
+    by_size = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+    texts = [texts[i] for i in by_size]
+    sizes = np.array([len(t) for t in texts])
+    starts = np.append(0, np.cumsum(sizes))
+    _, codes = np.unique(np.concatenate(texts), return_inverse=True)
+    own, classes = np.zeros(len(codes), np.int32), np.arange(len(texts))
+    # Texts from there on are too long to be similar.
+    ends = np.searchsorted(SIMILARITY * sizes, sizes, side="right")
+    for i, end in enumerate(ends.tolist()):
+        apart = classes[i + 1:end] != classes[i]
+        if not apart.any():
+            continue
+        own[codes[starts[i]:starts[i + 1]]] = 1
+        shared = np.add.reduceat(own[codes[starts[i + 1]:starts[end]]],
+                                 starts[i + 1:end] - starts[i + 1])
+        own[codes[starts[i]:starts[i + 1]]] = 0
+        alike = apart & (shared / (sizes[i] + sizes[i + 1:end] - shared) >= SIMILARITY)
+        for j in (np.flatnonzero(alike) + i + 1).tolist():
+            if classes[j] != classes[i] and similarity(texts[i], texts[j]) >= SIMILARITY:
+                classes[classes == classes[j]] = classes[i]
+                yield by_size[i], by_size[j]
+
+
 def _groups(sketched: DataFrame) -> DataFrame:
-    """One row for each text that shares a sketch, with the keys of its groups and the number of
-    texts met there. ``sketched`` has ``id``, ``size`` and ``sketches``."""
+    """``id`` and group (``key``) of each text that shares a sketch, with the number of elements in
+    the group. ``sketched`` has ``id``, ``size`` and ``sketches``."""
     each = sketched.select("id", "size", F.posexplode("sketches").alias("sketch", "value")).select(
         "id", "size", F.xxhash64("sketch", "value").alias("key"))
-    shared = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return settled(each.join(shared, "key").groupBy("id", "size").agg(
-        F.sum("n").alias("met"), F.collect_list("key").alias("keys")))
-
-
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a text and the hub of one of its groups that are not in one class yet."""
-    each = members.select("id", "size", "met", "class", F.explode("keys").alias("key"))
-    hubs = each.groupBy("key").agg(
-        F.max(F.struct("met", F.xxhash64("id"), "id", "size", "class")).alias("hub"))
-    pairs = each.join(hubs, "key").where(
-        (F.col("class") != F.col("hub.class"))
-        & (F.least("size", "hub.size") >= SIMILARITY * F.greatest("size", "hub.size")))
-    return pairs.select(F.least("id", "hub.id").alias("a"),
-                        F.greatest("id", "hub.id").alias("b")).distinct()
-
-
-def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
-    return members.join(connected_components(links), "id", "left").withColumn(
-        "class", F.coalesce("component", "id")).drop("component")
-
-
-def _among_others(members: DataFrame) -> DataFrame:
-    """The ids of texts that share a group with a text of another class."""
-    each = members.select("id", "class", F.explode("keys").alias("key"))
-    mixed = each.groupBy("key").agg(
-        F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    return each.join(mixed, "key", "left_semi").select("id").distinct()
-
-
-def _links(met: DataFrame, parts: DataFrame) -> DataFrame:
-    """Links between similar texts, found in rounds; ``met`` has the groups of the first."""
-    members, links, first = met.withColumn("class", F.col("id")), None, ORDERS
-    while True:
-        found = settled(_aligned(settled(_hub_pairs(members)), parts))
-        links = found if links is None else settled(links.union(found).distinct())
-        if found.count() <= LAST_LINKS * links.count():
-            return links
-        members = _classed(members.drop("class"), links)
-        left = settled(parts.join(_among_others(members), "id", "left_semi").select(
-            "id", _resketched("elements", first).alias("s"))).select("id", "s.*")
-        members, first = settled(_classed(_groups(left), links)), first + ORDERS
-
-
-def _resketched(column: str, first: int) -> Column:
-    @F.pandas_udf("size int, sketches array<long>")
-    def sketch(each: pd.Series) -> pd.DataFrame:
-        found = [np.frombuffer(x, "<u4").astype(np.uint64) for x in each]
-        return pd.DataFrame({"size": [len(f) for f in found], "sketches": pd.Series(
-            [sketches(f, first) for f in found], dtype=object)})
-
-    return sketch(column)
-
-
-def _aligned(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs that are similar enough; ``parts`` holds the texts' elements."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            alike = [similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) >= SIMILARITY
-                     for x, y in zip(batch["elements_a"], batch["elements_b"])]
-            yield batch.loc[np.array(alike, bool), ["a", "b"]]
-
-    told = pairs.join(parts.toDF("b", "elements_b"), "b").join(parts.toDF("a", "elements_a"), "a")
-    return told.mapInPandas(compare, "a long, b long")
+    shared = each.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum("size").alias("total"),
+        F.bit_xor(F.xxhash64("id")).alias("ids_a"),
+        F.bit_xor(F.xxhash64(F.lit("b"), "id")).alias("ids_b")).where("n > 1")
+    different = shared.groupBy("n", "total", "ids_a", "ids_b").agg(F.min("key").alias("key"))
+    return settled(each.join(different.select("key", "total"), "key").select("id", "key", "total"))
+
+
+def _links(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links that join all similar texts of each group; ``parts`` holds the texts' elements."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for b in batches for row in zip(b["cell"], b["id"], b["elements"]))
+        found: list[tuple[int, int]] = []
+        for _, cell in groupby(rows, itemgetter(0)):
+            _, ids, texts = zip(*cell)
+            found += ((ids[i], ids[j]) for i, j in joining_links(
+                [np.frombuffer(t, "<u4") for t in texts]))
+            if len(found) >= _LINKS:
+                yield pd.DataFrame(found, columns=["a", "b"])
+                found = []
+        if found:
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    # A cell holds two blocks of a group, which has two at least.
+    blocks = F.greatest(F.lit(2), F.ceil(F.col("total") / BLOCK_ELEMENTS))
+    dealt = members.withColumn("blocks", blocks).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks"))).withColumn(
+            "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where(
+                "other != block")
+    cells = dealt.select("id", F.xxhash64("key", F.least("block", "other"), F.greatest(
+        "block", "other")).alias("cell"))
+    return cells.join(parts, "id").repartition("cell").sortWithinPartitions("cell").mapInPandas(
+        link, "a long, b long")
 
 
 def _hashed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -208,12 +197,14 @@ def _classified_texts(known: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
         .withColumn("id", F.monotonically_increasing_id()).select("*", "own.*").drop("own"))
 
-    met = _groups(distinct)
-    of = distinct.join(met, "id", "left_semi").select("id", F.col("doc_id").alias("of"), *_TEXT)
+    members = _groups(distinct)
+    of = distinct.join(members, "id", "left_semi").select("id", F.col("doc_id").alias("of"), *_TEXT)
     parts = known.join(of, _TEXT).where(F.col("doc_id").eqNullSafe(F.col("of")))
     # A repeated row is there once.
     parts = settled(parts.select("id", told("text").alias("elements")).dropDuplicates(["id"]))
-    classes = _classed(distinct, _links(met, parts))
+    joined = connected_components(settled(_links(members, parts)))
+    classes = distinct.join(joined, "id", "left").withColumn(
+        "class", F.coalesce("component", "id"))
     names = classes.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return classes.select("class", "doc_id", *_TEXT).join(names, "class")
 

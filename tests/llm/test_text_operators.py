@@ -184,6 +184,41 @@ def test_large_groups_are_split_without_losing_similar_texts(spark):
     assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in found)
 
 
+def test_chains_of_similar_texts_are_followed_to_their_ends(spark, monkeypatch):
+    # Each text is similar only to the one before and the one after it.
+    monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", 200)
+    rows = [(1000 * chain + i, " ".join(f"w{chain}_{k}" for k in range(20 * i, 20 * i + 200)))
+            for chain in range(8) for i in range(60)]
+    runs = [near_duplicates.elements(t) for _, t in rows[:3]]
+    assert near_duplicates.similarity(runs[0], runs[1]) >= 0.8 > near_duplicates.similarity(runs[0], runs[2])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert len(found) == len(rows)
+    assert all(r["class_id"] == r["doc_id"] // 1000 * 1000 for r in found)
+
+
+def test_joining_links_by_brute_force():
+    rng = np.random.default_rng(10)
+    texts = []
+    for _ in range(40):
+        size = int(rng.integers(4, 60))
+        text = np.arange(size, dtype="<u4")
+        text[rng.random(size) < 0.1] += np.uint32(rng.integers(1000, 1003) * 100)
+        texts.append(text)
+
+    def classes(links) -> list[int]:
+        of = list(range(len(texts)))
+        for a, b in links:
+            of = [of[a] if c == of[b] else c for c in of]
+        return [of.index(c) for c in of]
+
+    every = [(a, b) for a in range(40) for b in range(a)
+             if near_duplicates.similarity(texts[a], texts[b]) >= near_duplicates.SIMILARITY]
+    found = list(near_duplicates.joining_links(texts))
+    assert set(found) <= set(every) | {(b, a) for a, b in every}
+    assert classes(found) == classes(every) and len(found) == 40 - len(set(classes(every))) < len(every)
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
     rows = [(3, text), (3, text), (3, other), (7, text + " more"), (None, other + " more"),
